@@ -66,11 +66,6 @@ def approx_top_products(spark: SparkSession, folder: str, threshold: float = 0.0
     counts = named.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
         F.count(F.lit(1)).alias("approx_lines")
     )
-    total = named.agg(F.count(F.lit(1)).alias("_m"))
-    # One-row total joined on a constant key: a broadcast of one row.
-    joined = counts.withColumn("_k", F.lit(1)).join(
-        F.broadcast(total.withColumn("_k", F.lit(1))), "_k"
-    )
-    return joined.where(F.col("approx_lines") >= F.lit(float(threshold)) * F.col("_m")).select(
-        "product_id", "approx_lines"
-    )
+    # The line total is a scalar subquery, computed once for the filter.
+    total = named.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("approx_lines") >= F.lit(float(threshold)) * total)
