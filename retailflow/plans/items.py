@@ -69,7 +69,8 @@ def top_item_gap(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines are ordered by subtotal (nulls as 0.00) descending, then id. For a
     top line, the next line is another top line with a higher id if there
-    is one (gap 0), else the best line below the top, else nothing (0.00).
+    is one (gap 0), else the best line below the top; with no next line both
+    the next subtotal and the gap are 0.00, so a one-line order shows 0.00.
     Two per-order aggregates give everything needed, so no order is ever
     gathered in one task.
     """
@@ -85,15 +86,17 @@ def top_item_gap(spark: SparkSession, folder: str) -> DataFrame:
     )
     top_lines = with_top.where(F.col("_top").isNull() | (F.col(SUB) == F.col("_top")))
     joined = top_lines.join(summary, F.col(OID) == F.col("_oid"))
-    next_sub = F.when(F.col(IID) < F.col("_last_top_id"), F.col("_top_filled")).otherwise(
-        F.coalesce(F.col("_below"), F.lit(0).cast(MONEY))
-    )
+    followed_by_top = F.col(IID) < F.col("_last_top_id")
+    has_next = followed_by_top | F.col("_below").isNotNull()
+    next_sub = F.when(followed_by_top, F.col("_top_filled")).otherwise(F.col("_below"))
+    # A line with nothing after it shows 0.00 as its next subtotal and gap.
+    zero = F.lit(0).cast(MONEY)
     return joined.select(
         F.col(OID).alias("order_id"),
         IID,
         F.col("_filled").alias("subtotal"),
-        next_sub.cast(MONEY).alias("next_subtotal"),
-        (F.col("_filled") - next_sub).cast("decimal(19,2)").alias("gap"),
+        F.when(has_next, next_sub).otherwise(zero).cast(MONEY).alias("next_subtotal"),
+        F.when(has_next, F.col("_filled") - next_sub).otherwise(zero).cast("decimal(19,2)").alias("gap"),
         F.lit(1).alias("subtotal_rank"),
     )
 
@@ -106,7 +109,7 @@ f as (select *, coalesce(order_item_subtotal, 0.00) as s from r),
 l as (select *, lead(s) over (partition by order_item_order_id order by s desc, order_item_id asc) as nx from f)
 select order_item_order_id as order_id, order_item_id,
        cast(s as decimal(18,2)) as subtotal, cast(coalesce(nx, 0.00) as decimal(18,2)) as next_subtotal,
-       cast(s - coalesce(nx, 0.00) as decimal(19,2)) as gap, cast(rk as integer) as subtotal_rank
+       cast(coalesce(s - nx, 0.00) as decimal(19,2)) as gap, cast(rk as integer) as subtotal_rank
 from l where rk = 1
 """
 

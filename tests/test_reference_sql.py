@@ -1,0 +1,76 @@
+"""Every report with a reference SQL statement gives the same rows as DuckDB over the same files."""
+
+import importlib
+
+import pytest
+from conftest import data_dir
+from oracle import assert_same
+
+# (module, report) pairs whose module defines <REPORT>_SQL.
+REPORTS = {
+    "revenue": [
+        "daily_revenue", "top_orders_per_day", "orders_above_daily_average", "top_products_per_day",
+        "monthly_best_seller", "monthly_revenue_growth", "monthly_department_revenue",
+        "basket_size_per_day",
+    ],
+    "items": [
+        "item_revenue_share", "dominant_items", "top_item_gap", "items_running_window",
+        "order_item_groups", "order_items_by_subtotal_list", "order_items_by_subtotal_rows",
+        "cheapest_item_per_order", "cheapest_item_of_one_order", "order_total_of_one_order",
+        "filled_null_item_values", "items_per_order_product", "item_subtotal_summary",
+        "count_orders_with_items", "ordered_order_ids", "item_price_mismatches",
+    ],
+    "catalog": [
+        "category_best_sellers", "gap_to_category_leader", "category_share_of_department",
+        "top_departments", "top_products", "category_price_list", "top_priced_products",
+        "top_priced_products_text", "priced_products", "products_never_sold",
+    ],
+    "customers": [
+        "top_customers", "top_customers_per_state", "customer_order_summary",
+        "customers_without_orders", "customer_running_spend", "customer_cohort_retention",
+        "top_cities",
+    ],
+    "orders": [
+        "orders_per_status", "completed_orders_sql_bucket", "order_status_labels",
+        "order_status_pairs", "order_text_line", "order_status_string_parts", "order_date_parts",
+        "order_month_range", "orders_excluding_edge_months", "complete_orders_in_month",
+        "orders_without_items", "orphan_order_items", "orders_left_join_items",
+    ],
+    "line_export": [
+        "order_lines_parsed", "order_revenue_from_text", "order_revenue_count_from_text",
+        "order_lines_concatenated",
+    ],
+    "exports": [
+        "orders_orc_round_trip", "order_items_parquet_round_trip", "orders_avro_round_trip",
+        "export_orders_tilde_text", "export_orders_json_append", "export_orders_single_csv",
+        "export_city_revenue_parquet", "load_retail_tables",
+    ],
+    "quality": ["retail_data_quality"],
+    "mining": ["frequent_product_pairs"],
+}
+
+CASES = [(m, r) for m, names in REPORTS.items() for r in names]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("module,report", CASES)
+def test_matches_reference_sql(spark, module, report, folder):
+    mod = importlib.import_module(f"retailflow.plans.{module}")
+    path = data_dir(folder)
+    assert_same(getattr(mod, report)(spark, path), path, getattr(mod, report.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_city_revenue_rows(spark, folder):
+    from retailflow.plans import customers
+
+    path = data_dir(folder)
+    assert_same(customers.city_revenue_rows(spark, path), path, customers.CITY_REVENUE_SQL)
+
+
+@pytest.mark.parametrize("report", ["stream_daily_revenue", "stream_status_counts", "stream_ingest_order_items"])
+def test_streams_match_reference_sql(spark, report):
+    from retailflow.streaming import jobs
+
+    path = data_dir("odd")
+    assert_same(getattr(jobs, report)(spark, path), path, getattr(jobs, report.upper() + "_SQL"))
