@@ -90,7 +90,7 @@ def order_lines_concatenated(spark: SparkSession, folder: str) -> DataFrame:
     The concatenated text is the result, so an order's lines meet in one
     task; repeated raw lines are removed first.
     """
-    parsed = _parse(spark, folder, strict=False).where(F.col("reason").isNull())
+    parsed = _parse(spark, folder, strict=False).where(F.col("valid"))
     distinct_lines = parsed.select(IID, OID, "raw_line").distinct()
     grouped = distinct_lines.groupBy(F.col(OID).alias("order_id")).agg(
         F.sort_array(F.collect_list(F.struct(IID, "raw_line"))).alias("_lines")
