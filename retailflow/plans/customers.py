@@ -236,3 +236,29 @@ def top_cities(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 TOP_CITIES_SQL = f"""
 select * from ({CITY_REVENUE_SQL}) order by revenue desc nulls last, customer_city nulls first limit 5
 """
+
+
+def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's ordering customers who had already ordered in an earlier month."""
+    t = tables(spark, folder)
+    orders = t.orders("order_id", "order_date", CUST).where(F.col(CUST).isNotNull())
+    active = orders.select(
+        F.col(CUST).alias("customer_id"), calendar.year_month().alias("year_month")
+    ).distinct()
+    first = active.groupBy("customer_id").agg(F.min("year_month").alias("_first"))
+    flagged = active.join(first, "customer_id")
+    months = flagged.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("_first") < F.col("year_month"), 1)).alias("returning_customers"),
+    )
+    return months.withColumn("repeat_rate", F.col("returning_customers") / F.col("customers"))
+
+
+REPEAT_CUSTOMER_RATE_SQL = """
+with a as (select distinct order_customer_id as c, cast(year(order_date) * 100 + month(order_date) as bigint) as ym
+           from retail_orders where order_customer_id is not null),
+f as (select c, min(ym) as fm from a group by 1)
+select a.ym as year_month, count(*) as customers, count(*) filter (where f.fm < a.ym) as returning_customers,
+       count(*) filter (where f.fm < a.ym) / count(*) as repeat_rate
+from a join f using (c) group by 1
+"""

@@ -25,8 +25,8 @@ def baskets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def frequent_product_pairs(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
-    """Product pairs in at least ``min_support`` of baskets, with support and both confidences."""
+def _pairs_with_counts(spark: SparkSession, folder: str, min_support: float):
+    """Frequent pairs with the basket counts of each product, and the basket total."""
     basket_sets = baskets(spark, folder).select("items")
     # Mine with a hair lower threshold, then apply the exact one, so that
     # floating-point rounding in the miner's count threshold cannot drop a
@@ -47,7 +47,13 @@ def frequent_product_pairs(spark: SparkSession, folder: str, min_support: float
     b = singles.select(F.col("_item").alias("product_b"), F.col("_item_orders").alias("_b_orders"))
     joined = pairs.join(a, "product_a").join(b, "product_b")
     support = F.col("pair_orders") / n_baskets
-    return joined.where(support >= F.lit(float(min_support))).select(
+    return joined.where(support >= F.lit(float(min_support))), support, n_baskets
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
+    """Product pairs in at least ``min_support`` of baskets, with support and both confidences."""
+    pairs, support, _ = _pairs_with_counts(spark, folder, min_support)
+    return pairs.select(
         "product_a",
         "product_b",
         "pair_orders",
@@ -57,6 +63,17 @@ def frequent_product_pairs(spark: SparkSession, folder: str, min_support: float
     )
 
 
+def product_pair_lift(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
+    """Lift of each frequent pair: how much more often the two sell together than by chance.
+
+    lift = support(a and b) / (support(a) * support(b)); above 1 the pair is
+    bought together more often than independent choices would explain.
+    """
+    pairs, support, n_baskets = _pairs_with_counts(spark, folder, min_support)
+    lift = F.col("pair_orders") * n_baskets / (F.col("_a_orders") * F.col("_b_orders"))
+    return pairs.select("product_a", "product_b", "pair_orders", support.alias("support"), lift.alias("lift"))
+
+
 FREQUENT_PRODUCT_PAIRS_SQL = """
 with b as (select distinct order_item_order_id as o, order_item_product_id as p from order_items
            where order_item_product_id is not null),
@@ -67,3 +84,15 @@ select pr.a as product_a, pr.bb as product_b, pr.c as pair_orders, pr.c / n.n as
        pr.c / sa.c as confidence_ab, pr.c / sb.c as confidence_ba
 from pr, n, s sa, s sb where sa.p = pr.a and sb.p = pr.bb and pr.c / n.n >= 0.001
 """
+
+
+PRODUCT_PAIR_LIFT_SQL = """
+with b as (select distinct order_item_order_id as o, order_item_product_id as p from order_items
+           where order_item_product_id is not null),
+n as (select count(distinct o) as n from b),
+s as (select p, count(*) as c from b group by 1),
+pr as (select x.p as a, y.p as bb, count(*) as c from b x join b y on x.o = y.o and x.p < y.p group by 1, 2)
+select pr.a as product_a, pr.bb as product_b, pr.c as pair_orders, pr.c / n.n as support,
+       pr.c * n.n / (sa.c * sb.c) as lift
+from pr, n, s sa, s sb where sa.p = pr.a and sb.p = pr.bb and pr.c / n.n >= 0.001
+"""

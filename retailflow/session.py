@@ -26,9 +26,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName("retailflow")
-    settings = {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, **conf: str
+) -> SparkSession:
+    """A session with the settings above; ``master`` and partitions only when given.
+
+    Under ``spark-submit`` leave ``master`` out so the cluster's settings apply.
+    """
+    builder = SparkSession.builder.appName("retailflow")
+    if master:
+        builder = builder.master(master)
+    settings = dict(DEFAULT_CONF)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings.update(conf)
     for k, v in settings.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

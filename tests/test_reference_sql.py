@@ -28,7 +28,7 @@ REPORTS = {
     "customers": [
         "top_customers", "top_customers_per_state", "customer_order_summary",
         "customers_without_orders", "customer_running_spend", "customer_cohort_retention",
-        "top_cities",
+        "top_cities", "repeat_customer_rate",
     ],
     "orders": [
         "orders_per_status", "completed_orders_sql_bucket", "order_status_labels",
@@ -46,7 +46,7 @@ REPORTS = {
         "export_city_revenue_parquet", "load_retail_tables",
     ],
     "quality": ["retail_data_quality"],
-    "mining": ["frequent_product_pairs"],
+    "mining": ["frequent_product_pairs", "product_pair_lift"],
 }
 
 CASES = [(m, r) for m, names in REPORTS.items() for r in names]
