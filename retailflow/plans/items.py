@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions import money
 from ..model import MONEY, MONEY_SUM, ORDER_ITEMS
-from ..operators import lowest_per_group, with_group_values
+from ..operators import lowest_per_group, positions_in_groups, with_group_values
+from ..operators.positions import HOT_ROWS
 from ..sources import tables
 
 IID, OID, PID = "order_item_id", "order_item_order_id", "order_item_product_id"
@@ -208,11 +209,19 @@ from i group by 1
 """
 
 
-def order_items_by_subtotal_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its position 1, 2, 3 ... in its order by subtotal descending."""
+def order_items_by_subtotal_rows(
+    spark: SparkSession, folder: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Every line with its position 1, 2, 3 ... in its order by subtotal descending.
+
+    Ordinary orders are numbered with a window; an order with more than
+    ``hot_rows`` lines is split into slices numbered in parallel.
+    """
     items = _distinct_items(spark, folder, IID, OID, SUB)
-    w = Window.partitionBy(OID).orderBy(F.col(SUB).desc_nulls_last(), F.col(IID).asc())
-    return items.select(F.col(OID).alias("order_id"), IID, SUB, F.row_number().over(w).alias("position"))
+    # Ascending order of this key: non-null subtotals first, highest first, then id.
+    key = F.struct(F.col(SUB).isNull(), -F.col(SUB), F.col(IID))
+    numbered = positions_in_groups(items, [OID], key, "position", hot_rows)
+    return numbered.select(F.col(OID).alias("order_id"), IID, SUB, "position")
 
 
 ORDER_ITEMS_BY_SUBTOTAL_ROWS_SQL = """

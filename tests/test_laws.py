@@ -103,3 +103,36 @@ def test_order_age_uses_one_today(spark):
     anchors = ages.select(F.date_add("order_day", F.col("days_ago")).alias("today")).distinct().collect()
     assert len(anchors) == 1
     assert ages.where("not in_past").count() == 0
+
+
+def test_positions_split_hot_orders_like_a_window(spark):
+    folder = data_dir(ODD)
+    plain = sorted(map(tuple, items.order_items_by_subtotal_rows(spark, folder).collect()))
+    # Every order with more than two lines counts as hot here, so the sliced path numbers them.
+    split = sorted(map(tuple, items.order_items_by_subtotal_rows(spark, folder, hot_rows=2).collect()))
+    assert split == plain
+
+
+def test_positions_in_one_huge_group_match_a_window(spark):
+    from pyspark.sql import Window
+
+    from retailflow.operators import positions_in_groups
+
+    rows = spark.range(0, 20000).select(
+        F.lit(1).alias("g"), (F.col("id") % 97).alias("v"), F.col("id").alias("uid")
+    )
+    # Ascending order of (-v, uid) is v descending, then uid.
+    key = F.struct(-F.col("v"), F.col("uid"))
+    got = positions_in_groups(rows, ["g"], key, "pos", hot_rows=1000, sample_every=10)
+    want = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc(), "uid")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_dense_ids_are_a_stable_bijection(spark):
+    from retailflow.operators.indexing import dense_ids
+
+    keys = spark.range(0, 5000).select((F.col("id") * 7919 + 3).alias("k"))
+    first = dict(map(tuple, dense_ids(keys.repartition(7), "k", "i").collect()))
+    second = dict(map(tuple, dense_ids(keys.repartition(3), "k", "i").collect()))
+    assert first == second
+    assert sorted(first.values()) == list(range(5000))
