@@ -4,8 +4,8 @@
     python -m retailflow run top_orders_per_day /data/retail --show 20
     python -m retailflow run daily_revenue /data/retail --out /data/out/daily_revenue
 
-``--out`` writes the result as Parquet (replacing earlier output) instead of
-printing it. Reports that write files use the session's checkpoint folder
+``--out`` writes the result as Parquet to a folder that must not exist yet,
+instead of printing it. Reports that write files use the session's checkpoint folder
 unless they take an ``out`` parameter of their own.
 """
 
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("report")
     run.add_argument("folder", help="folder holding the retail tables as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print")
-    run.add_argument("--out", help="write the result here as Parquet instead of printing")
+    run.add_argument("--out", help="write the result to this new folder as Parquet instead of printing")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
     args = parser.parse_args(argv)
 
@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = available[args.report](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -9,7 +9,7 @@ one group, as in the shop's reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import money
@@ -168,7 +168,7 @@ group by 1, 2 order by revenue desc nulls last, product_id limit 10
 """
 
 
-def price_text(price: str = "product_price") -> F.Column:
+def price_text(price: str = "product_price") -> Column:
     """A price written with two decimals and no grouping, for text-order comparisons."""
     return F.abs(F.col(price)).cast("string")
 

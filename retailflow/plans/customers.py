@@ -8,7 +8,7 @@ all customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar
@@ -29,7 +29,7 @@ def customer_totals(t: tables.RetailTables) -> DataFrame:
     )
 
 
-def _rounded(col: str = "_exact") -> F.Column:
+def _rounded(col: str = "_exact") -> Column:
     return F.round(col, 2).cast(MONEY_SUM)
 
 
@@ -166,7 +166,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     ).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("year_month").alias("cohort_month"))
 
-    def months(ym: F.Column) -> F.Column:
+    def months(ym: Column) -> Column:
         return F.floor(ym / 100) * 12 + ym % 100
 
     offsets = active.join(cohorts, "customer_id").select(

@@ -9,7 +9,7 @@ pre-aggregated inside each task instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import money
@@ -156,7 +156,7 @@ window w as (partition by order_item_order_id order by order_item_product_id des
 """
 
 
-def _line_struct() -> F.Column:
+def _line_struct() -> Column:
     return F.struct(IID, PID, QTY, SUB, PRICE)
 
 

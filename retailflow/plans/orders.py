@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar, dates, status, text
@@ -264,7 +264,7 @@ from o left join i on o.order_id = i.order_item_order_id
 """
 
 
-def keep_with_probability(keys: Sequence[str], fraction: F.Column, seed: int) -> F.Column:
+def keep_with_probability(keys: Sequence[str], fraction: Column, seed: int) -> Column:
     """True for a row with probability ``fraction``, decided by a hash of ``keys`` and ``seed``.
 
     Unlike ``rand``, the decision depends only on the row's key, so the same
