@@ -42,3 +42,10 @@ def bucket_sql(status: str, rules: Rules, default: str = "NONE") -> str:
         for label, statuses in rules
     )
     return f"CASE {arms} ELSE '{default}' END"
+
+
+def normalized(status: str | Column = "order_status") -> Column:
+    """The status in upper case, blanks and tabs trimmed, inner blanks as '_' ('Pending payment ' -> 'PENDING_PAYMENT')."""
+    col = F.col(status) if isinstance(status, str) else status
+    trimmed = F.trim(col, F.lit(" \t"))
+    return F.regexp_replace(F.upper(trimmed), r"[ \t]+", "_")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import calendar, dates, status, text
-from ..model import ORDER_ITEMS, ORDERS
+from ..model import KNOWN_STATUSES, ORDER_ITEMS, ORDERS
 from ..sources import tables
 
 ORDER_COLUMNS = ORDERS.fieldNames()
@@ -293,3 +293,25 @@ def stratified_order_sample(
         mapping = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))])
         per_status = F.coalesce(F.element_at(mapping, F.col("order_status")), per_status)
     return orders.where(keep_with_probability(["order_id"], per_status, seed))
+
+
+def normalized_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per status after fixing case, blanks, tabs and spaces for '_'.
+
+    ``known`` tells whether the cleaned value is one the shop system writes,
+    so what remains unknown after cleaning is visible at a glance.
+    """
+    orders = _orders(spark, folder, "order_id", "order_status")
+    cleaned = orders.select("order_id", status.normalized("order_status").alias("status"))
+    counts = cleaned.groupBy("status").agg(F.count(F.lit(1)).alias("order_count"))
+    return counts.withColumn("known", F.col("status").isin(*KNOWN_STATUSES))
+
+
+NORMALIZED_STATUS_COUNTS_SQL = """
+with o as (select distinct order_id, order_status from retail_orders),
+c as (select order_id, regexp_replace(upper(trim(order_status, ' 	')), '[ 	]+', '_', 'g') as status from o)
+select status, count(*) as order_count,
+  status in ('COMPLETE', 'CLOSED', 'PENDING_PAYMENT', 'PENDING', 'PROCESSING', 'ON_HOLD', 'SUSPECTED_FRAUD',
+             'CANCELED', 'PAYMENT_REVIEW') as known
+from c group by 1
+"""

@@ -8,7 +8,7 @@ missing drop out at the inner join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar, money
@@ -269,3 +269,37 @@ select order_date, count(*) as orders, avg(lines) as avg_lines, avg(units) as av
        cast(sum(revenue) as double) / count(*) as avg_revenue
 from per_order group by 1
 """
+
+
+def product_rolling_units(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Units of each product per sales day, and over the ``days`` days ending that day.
+
+    Lines are summed per (product, day) first, so the window runs over at
+    most one row per calendar day of a product, however many lines the
+    product has; the frame is a range of calendar days, so days without
+    sales count as zero.
+    """
+    t = tables(spark, folder)
+    items = t.items("order_item_id", OID, "order_item_product_id", "order_item_quantity").where(
+        F.col("order_item_product_id").isNotNull()
+    )
+    orders = t.orders("order_id", "order_date")
+    lines = items.join(orders, F.col(OID) == F.col("order_id"))
+    per_day = lines.groupBy(
+        F.col("order_item_product_id").alias("product_id"), calendar.day().alias("order_date")
+    ).agg(F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("bigint").alias("units"))
+    day_number = F.datediff("order_date", F.lit("1970-01-01").cast("date"))
+    frame = Window.partitionBy("product_id").orderBy(day_number).rangeBetween(-(int(days) - 1), 0)
+    return per_day.withColumn("rolling_units", F.sum("units").over(frame))
+
+
+PRODUCT_ROLLING_UNITS_SQL = """
+with i as (select distinct * from order_items where order_item_product_id is not null),
+o as (select distinct order_id, order_date from retail_orders),
+d as (select i.order_item_product_id as product_id, cast(o.order_date as date) as order_date,
+             cast(coalesce(sum(i.order_item_quantity), 0) as bigint) as units
+      from i join o on o.order_id = i.order_item_order_id group by 1, 2)
+select a.product_id, a.order_date, a.units, cast(sum(b.units) as bigint) as rolling_units
+from d a join d b on a.product_id = b.product_id and b.order_date between a.order_date - 6 and a.order_date
+group by 1, 2, 3
+"""

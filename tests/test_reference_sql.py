@@ -11,7 +11,7 @@ REPORTS = {
     "revenue": [
         "daily_revenue", "top_orders_per_day", "orders_above_daily_average", "top_products_per_day",
         "monthly_best_seller", "monthly_revenue_growth", "monthly_department_revenue",
-        "basket_size_per_day",
+        "basket_size_per_day", "product_rolling_units",
     ],
     "items": [
         "item_revenue_share", "dominant_items", "top_item_gap", "items_running_window",
@@ -35,6 +35,7 @@ REPORTS = {
         "order_status_pairs", "order_text_line", "order_status_string_parts", "order_date_parts",
         "order_month_range", "orders_excluding_edge_months", "complete_orders_in_month",
         "orders_without_items", "orphan_order_items", "orders_left_join_items",
+        "normalized_status_counts",
     ],
     "line_export": [
         "order_lines_parsed", "order_revenue_from_text", "order_revenue_count_from_text",
