@@ -1,4 +1,4 @@
-"""Every report with a reference SQL statement gives the same rows as DuckDB over the same files."""
+"""Every report that also exists as a SQL statement gives the same rows as DuckDB over the same files."""
 
 import importlib
 
@@ -55,7 +55,7 @@ CASES = [(m, r) for m, names in REPORTS.items() for r in names]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,report", CASES)
-def test_matches_reference_sql(spark, module, report, folder):
+def test_matches_duckdb(spark, module, report, folder):
     mod = importlib.import_module(f"retailflow.plans.{module}")
     path = data_dir(folder)
     assert_same(getattr(mod, report)(spark, path), path, getattr(mod, report.upper() + "_SQL"))
@@ -70,7 +70,7 @@ def test_city_revenue_rows(spark, folder):
 
 
 @pytest.mark.parametrize("report", ["stream_daily_revenue", "stream_status_counts", "stream_ingest_order_items"])
-def test_streams_match_reference_sql(spark, report):
+def test_streams_match_duckdb(spark, report):
     from retailflow.streaming import jobs
 
     path = data_dir("odd")
