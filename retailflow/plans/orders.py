@@ -93,7 +93,7 @@ def order_text_line(spark: SparkSession, folder: str) -> DataFrame:
     """Each order as 'status,date,customer,status'; null if any part is null."""
     orders = _orders(spark, folder)
     line = F.concat(
-        "order_status", F.lit(","), F.date_format("order_date", "yyyy-MM-dd HH:mm:ss"), F.lit(","),
+        "order_status", F.lit(","), dates.ntz_text("order_date"), F.lit(","),
         F.col("order_customer_id").cast("string"), F.lit(","), "order_status",
     )
     return orders.select("order_id", line.alias("textdata"))

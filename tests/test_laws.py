@@ -136,3 +136,17 @@ def test_dense_ids_are_a_stable_bijection(spark):
     second = dict(map(tuple, dense_ids(keys.repartition(3), "k", "i").collect()))
     assert first == second
     assert sorted(first.values()) == list(range(5000))
+
+
+def test_calendar_reports_do_not_depend_on_the_session_time_zone(spark):
+    folder = data_dir(ODD)
+    utc = sorted(map(tuple, orders.order_date_parts(spark, folder).collect()))
+    lines = sorted(map(tuple, orders.order_text_line(spark, folder).collect()), key=repr)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        local = sorted(map(tuple, orders.order_date_parts(spark, folder).collect()))
+        local_lines = sorted(map(tuple, orders.order_text_line(spark, folder).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
+    assert local_lines == lines
