@@ -31,17 +31,43 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class RetailTables:
-    """The seven raw retail tables of one folder, read on demand."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    """The retail tables of one folder (or one catalog database), read on demand.
+
+    A folder holds the raw export as ``<name>.parquet``. A database holds
+    tables already cleaned by ``plans.exports.publish_retail_tables``: exact
+    repeats removed and the large tables bucketed by order or customer id,
+    so reports skip de-duplication and join or group on those ids without a
+    shuffle.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        database: str | None = None,
+        deduplicated: bool = False,
+    ):
+        if (folder is None) == (database is None):
+            raise ValueError("give either a folder or a database")
         self.spark = spark
         self.folder = folder
+        self.database = database
+        self.deduplicated = deduplicated
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, database: str) -> RetailTables:
+        """Tables published (cleaned and bucketed) into a catalog database."""
+        return cls(spark, database=database, deduplicated=True)
+
     def raw(self, name: str) -> DataFrame:
-        """The table exactly as stored, repeats included."""
+        """The table as stored, in its declared column order."""
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            if self.database:
+                stored = self.spark.table(f"`{self.database}`.`{name}`")
+                self._cache[name] = stored.select(*model.SCHEMAS[name].fieldNames())
+            else:
+                self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
     def unique(self, name: str, *columns: str) -> DataFrame:
@@ -51,13 +77,15 @@ class RetailTables:
         de-duplicating whole rows first while shuffling fewer columns.
         Partial aggregation removes copies inside each task before the
         shuffle, so even one row repeated a billion times costs one row per
-        task on the wire.
+        task on the wire. Tables that are already de-duplicated are only
+        projected.
         """
         key = model.KEYS[name]
         cols = list(columns) if columns else list(model.SCHEMAS[name].fieldNames())
         if key not in cols:
             raise ValueError(f"projection of {name} must keep its key {key}")
-        return self.raw(name).select(*cols).distinct()
+        projected = self.raw(name).select(*cols)
+        return projected if self.deduplicated else projected.distinct()
 
     # Short names for the tables reports use most.
     def orders(self, *columns: str) -> DataFrame:
@@ -83,5 +111,8 @@ class RetailTables:
         return self.raw("order_item_lines")
 
 
-def tables(spark: SparkSession, folder: str) -> RetailTables:
-    return RetailTables(spark, folder)
+def tables(spark: SparkSession, source: str | RetailTables) -> RetailTables:
+    """The tables of a folder; a ``RetailTables`` (for example a database) is used as it is."""
+    if isinstance(source, RetailTables):
+        return source
+    return RetailTables(spark, source)
