@@ -16,9 +16,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import model
 
+# Column types an aggregation buffer holds in place, so ``max`` on them stays
+# a hash aggregation.
+_FIXED_WIDTH = (
+    T.LongType, T.IntegerType, T.DecimalType, T.DateType, T.TimestampNTZType, T.TimestampType,
+    T.BooleanType, T.DoubleType,
+)
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of one table in a folder of Parquet tables."""
@@ -85,7 +94,16 @@ class RetailTables:
         if key not in cols:
             raise ValueError(f"projection of {name} must keep its key {key}")
         projected = self.raw(name).select(*cols)
-        return projected if self.deduplicated else projected.distinct()
+        if self.deduplicated:
+            return projected
+        others = [c for c in cols if c != key]
+        types = {f.name: f.dataType for f in model.SCHEMAS[name].fields}
+        if others and all(isinstance(types[c], _FIXED_WIDTH) for c in others):
+            # Copies agree on every column, so the maximum of each column is
+            # the row itself. Grouping on the key alone leaves the result
+            # partitioned by the key, which later joins on it reuse.
+            return projected.groupBy(key).agg(*[F.max(c).alias(c) for c in others]).select(*cols)
+        return projected.distinct()
 
     # Short names for the tables reports use most.
     def orders(self, *columns: str) -> DataFrame:
