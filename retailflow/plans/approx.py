@@ -1,9 +1,8 @@
 """Approximate statistics with bounded memory per task.
 
-Distinct customers use HyperLogLog++ and revenue quantiles use Spark's
-percentile sketch; both merge small per-task summaries instead of shuffling
-the values themselves. Frequent products are counted per product with
-partial aggregation, which sends at most one row per product per task.
+Distinct customers use HyperLogLog++, revenue quantiles Spark's percentile
+sketch and frequent products its frequent-items sketch; each merges small
+per-task summaries instead of shuffling the values themselves.
 """
 
 from __future__ import annotations
@@ -56,16 +55,23 @@ def approx_order_revenue_quantiles(
 def approx_top_products(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:
     """Products on at least ``threshold`` of all order lines (repeats included), with line counts.
 
-    Line counts come from one partial aggregation per product, which sends
-    at most one row per product per task, so the result stays within the
-    allowed error at no more cost than a sketch; every product at or above
-    the threshold is reported.
+    Two passes with bounded memory, however many products exist. First,
+    Spark's frequent-items sketch (at most 1 / support counters per task,
+    merged into one small array) finds every product above half the
+    threshold, plus possibly a few below it. Then only those candidates,
+    at most 2 / threshold of them, are counted exactly and kept when they
+    reach the threshold. The counts are exact, and no product at or above
+    the threshold can be missed.
     """
-    lines = tables(spark, folder).raw("order_items").select("order_item_product_id")
-    named = lines.where(F.col("order_item_product_id").isNotNull())
-    counts = named.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
-        F.count(F.lit(1)).alias("approx_lines")
+    pid = "order_item_product_id"
+    lines = tables(spark, folder).raw("order_items").select(pid).where(F.col(pid).isNotNull())
+    sketch = lines.stat.freqItems([pid], float(threshold) / 2)
+    candidates = sketch.select(F.col(f"{pid}_freqItems")).scalar()
+    counts = (
+        lines.where(F.array_contains(candidates, F.col(pid)))
+        .groupBy(F.col(pid).alias("product_id"))
+        .agg(F.count(F.lit(1)).alias("approx_lines"))
     )
     # The line total is a scalar subquery, computed once for the filter.
-    total = named.agg(F.count(F.lit(1))).scalar()
+    total = lines.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("approx_lines") >= F.lit(float(threshold)) * total)

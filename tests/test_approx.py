@@ -76,3 +76,18 @@ def test_stratified_sample_is_reproducible_and_near_the_fraction(spark):
         if n >= 1000:
             assert abs(kept.get(status, 0) - 0.1 * n) <= 4 * math.sqrt(0.09 * n)
     assert first.select("order_id").distinct().count() == first.count()
+
+
+def test_frequent_products_boundary(spark, scratch):
+    from decimal import Decimal as D
+
+    from fixtures import TABLES, write_tables
+
+    # Made-up lines: product 1 on exactly 1% of 1000 lines, product 2 just under,
+    # product 3 on 40%, the rest on one line each.
+    products = [1] * 10 + [2] * 9 + [3] * 400
+    products += list(range(100, 100 + 1000 - len(products)))
+    lines = [(i, i, p, 1, D("1.00"), D("1.00")) for i, p in enumerate(products, start=1)]
+    folder = write_tables(spark, scratch, {**TABLES, "order_items": lines})
+    got = {r.product_id: r.approx_lines for r in approx.approx_top_products(spark, folder).collect()}
+    assert got == {1: 10, 3: 400}
