@@ -127,3 +127,15 @@ def test_inferred_csv_guesses_types(spark, scratch):
     inferred = files.read_csv_inferred(spark, path, model.CUSTOMERS.fieldNames())
     assert inferred.columns == model.CUSTOMERS.fieldNames()
     assert inferred.first().customer_zipcode == 725
+
+
+def test_publish_replaces_files_left_by_an_earlier_session(spark, scratch):
+    database = "retailflow_leftover_" + os.path.basename(scratch).replace("-", "_").lower()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{scratch}/db'")
+    # Files of a table whose catalog entry is gone, as after a session ends.
+    files.write_avro(_orders(spark), f"{scratch}/db/avrotbl")
+    df = _orders(spark).groupBy("order_status").agg(F.count(F.lit(1)).alias("n"))
+    name = files.publish_avro_table(df, "avrotbl", database)
+    assert _same(spark.table(name), df)
+    files.publish_avro_table(df, "avrotbl", database)
+    assert _same(spark.table(name), df)
