@@ -21,6 +21,12 @@ from pyspark.sql import types as T
 
 from .. import model
 
+# Tables whose key is what later joins use (orders meet lines on the order
+# id). Order lines are joined on their order id, not their own key, so they
+# are de-duplicated whole, which also lets a report that uses them twice
+# share one de-duplication.
+_JOINED_ON_KEY = {"retail_orders"}
+
 # Column types an aggregation buffer holds in place, so ``max`` on them stays
 # a hash aggregation.
 _FIXED_WIDTH = (
@@ -98,7 +104,7 @@ class RetailTables:
             return projected
         others = [c for c in cols if c != key]
         types = {f.name: f.dataType for f in model.SCHEMAS[name].fields}
-        if others and all(isinstance(types[c], _FIXED_WIDTH) for c in others):
+        if name in _JOINED_ON_KEY and others and all(isinstance(types[c], _FIXED_WIDTH) for c in others):
             # Copies agree on every column, so the maximum of each column is
             # the row itself. Grouping on the key alone leaves the result
             # partitioned by the key, which later joins on it reuse.
