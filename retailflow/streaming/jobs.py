@@ -32,16 +32,21 @@ def _stream(spark: SparkSession, source: str, schema, max_files: int | None) ->
     return reader.parquet(source)
 
 
-def daily_revenue_updates(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def daily_revenue_updates(lines: DataFrame, orders: DataFrame, orders_unique: bool = False) -> DataFrame:
     """Streaming daily line count and exact revenue from a stream of order lines.
 
     ``orders`` is a static lookup of order id and date; lines of missing
-    orders drop out at the join.
+    orders drop out at the join. The lookup is joined again in every
+    micro-batch, so at scale pass a table that is already one row per order
+    (for example from ``publish_retail_tables``) with ``orders_unique`` to
+    skip de-duplicating it each time.
     """
     fresh = lines.select("order_item_id", "order_item_order_id", "order_item_subtotal").dropDuplicates(
         ["order_item_id"]
     )
-    lookup = orders.select("order_id", "order_date").distinct()
+    lookup = orders.select("order_id", "order_date")
+    if not orders_unique:
+        lookup = lookup.groupBy("order_id").agg(F.max("order_date").alias("order_date"))
     joined = fresh.join(lookup, F.col("order_item_order_id") == F.col("order_id"))
     return joined.groupBy(calendar.day().alias("order_date")).agg(
         F.count(F.lit(1)).alias("item_count"), F.sum("order_item_subtotal").alias("exact_revenue")
@@ -55,10 +60,11 @@ def stream_daily_revenue_into(
     checkpoint: str,
     result: str,
     max_files_per_trigger: int | None = None,
+    orders_unique: bool = False,
 ) -> DataFrame:
     """Consume all new order-line files, update the daily result table, and return its rows."""
     lines = _stream(spark, items_source, model.ORDER_ITEMS, max_files_per_trigger)
-    run_complete(daily_revenue_updates(lines, orders), checkpoint, result)
+    run_complete(daily_revenue_updates(lines, orders, orders_unique), checkpoint, result)
     current = latest_version(spark, result)
     return current.select(
         "order_date", "item_count", F.round("exact_revenue", 2).cast(MONEY_SUM).alias("revenue")
