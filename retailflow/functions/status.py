@@ -49,3 +49,11 @@ def normalized(status: str | Column = "order_status") -> Column:
     col = F.col(status) if isinstance(status, str) else status
     trimmed = F.trim(col, F.lit(" \t"))
     return F.regexp_replace(F.upper(trimmed), r"[ \t]+", "_")
+
+
+# Lifecycle group of each status the shop system writes: sold, still open, or lost.
+STATUS_GROUP_RULES: Rules = (
+    ("finished", ("COMPLETE", "CLOSED")),
+    ("pending", ("PENDING", "PENDING_PAYMENT", "PROCESSING", "ON_HOLD", "PAYMENT_REVIEW")),
+    ("lost", ("CANCELED", "SUSPECTED_FRAUD")),
+)

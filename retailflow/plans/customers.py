@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar
 from ..model import MONEY_SUM
-from ..operators import top_k, top_n_per_group
+from ..operators import top_k, top_n_per_group, with_group_values
 from ..sources import files, tables
 from .revenue import order_totals
 
@@ -262,3 +262,41 @@ select a.ym as year_month, count(*) as customers, count(*) filter (where f.fm <
        count(*) filter (where f.fm < a.ym) / count(*) as repeat_rate
 from a join f using (c) group by 1
 """
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ordering customer's revenue in the first 90 and 365 days after the first order, and in total.
+
+    The first order day counts every order of the customer, with or without
+    lines; windows are [first day, first day + 90 days) and likewise for
+    365. The first day is aggregated per customer and joined back, so a
+    customer with a huge number of orders is never gathered in one task.
+    """
+    t = tables(spark, folder)
+    orders = t.orders("order_id", "order_date", CUST).where(F.col(CUST).isNotNull())
+    per_order = orders.join(order_totals(t), "order_id", "left").withColumn("_day", calendar.day())
+    with_first = with_group_values(per_order, CUST, first_order_day=F.min("_day"))
+    age = F.datediff("_day", "first_order_day")
+
+    def within(days: int) -> Column:
+        total = F.sum(F.when(age < days, F.col("exact_revenue")))
+        return F.coalesce(F.round(total, 2), F.lit(0)).cast(MONEY_SUM)
+
+    return with_first.groupBy(F.col(CUST).alias("customer_id"), "first_order_day").agg(
+        within(90).alias("revenue_90d"),
+        within(365).alias("revenue_365d"),
+        F.coalesce(F.round(F.sum("exact_revenue"), 2), F.lit(0)).cast(MONEY_SUM).alias("revenue_total"),
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+with i as (select distinct * from order_items), o as (select distinct * from retail_orders where order_customer_id is not null),
+po as (select o.order_id, o.order_customer_id as c, cast(o.order_date as date) as d, sum(i.order_item_subtotal) as r
+       from o left join i on o.order_id = i.order_item_order_id group by 1, 2, 3),
+f as (select c, min(d) as first_day from po group by 1)
+select po.c as customer_id, f.first_day as first_order_day,
+  cast(coalesce(round(sum(case when po.d - f.first_day < 90 then po.r end), 2), 0) as decimal(28,2)) as revenue_90d,
+  cast(coalesce(round(sum(case when po.d - f.first_day < 365 then po.r end), 2), 0) as decimal(28,2)) as revenue_365d,
+  cast(coalesce(round(sum(po.r), 2), 0) as decimal(28,2)) as revenue_total
+from po join f using (c) group by 1, 2
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import calendar, money
+from ..functions import calendar, money, status
 from ..model import MONEY_SUM
 from ..operators import top_n_per_group
 from ..sources import tables
@@ -303,3 +303,35 @@ select a.product_id, a.order_date, a.units, cast(sum(b.units) as bigint) as roll
 from d a join d b on a.product_id = b.product_id and b.order_date between a.order_date - 6 and a.order_date
 group by 1, 2, 3
 """
+
+
+def weekly_revenue_by_status_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per ISO week (Monday start) and status group.
+
+    Statuses are cleaned first (case, blanks, tabs, spaces for '_'), then
+    grouped as finished, pending or lost; anything else, null included, is
+    'unknown'. Only orders with lines count; revenue is rounded half up.
+    """
+    t = tables(spark, folder)
+    orders = t.orders("order_id", "order_date", "order_status")
+    per_order = orders.join(order_totals(t), "order_id")
+    group = status.bucket(status.normalized("order_status"), status.STATUS_GROUP_RULES, "unknown")
+    week = F.to_date(F.date_trunc("week", F.to_date("order_date")))
+    return per_order.groupBy(week.alias("week_start"), group.alias("status_group")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.round(F.sum("exact_revenue"), 2).cast(MONEY_SUM).alias("revenue"),
+    )
+
+
+WEEKLY_REVENUE_BY_STATUS_GROUP_SQL = """
+with i as (select distinct * from order_items), o as (select distinct * from retail_orders),
+po as (select o.order_id, o.order_date, o.order_status, sum(i.order_item_subtotal) as r
+       from o join i on o.order_id = i.order_item_order_id group by 1, 2, 3),
+n as (select *, regexp_replace(upper(trim(order_status, ' 	')), '[ 	]+', '_', 'g') as s from po)
+select cast(date_trunc('week', cast(order_date as date)) as date) as week_start,
+  case when s in ('COMPLETE', 'CLOSED') then 'finished'
+       when s in ('PENDING', 'PENDING_PAYMENT', 'PROCESSING', 'ON_HOLD', 'PAYMENT_REVIEW') then 'pending'
+       when s in ('CANCELED', 'SUSPECTED_FRAUD') then 'lost' else 'unknown' end as status_group,
+  count(*) as orders, cast(round(sum(r), 2) as decimal(28,2)) as revenue
+from n group by 1, 2
+"""

@@ -11,7 +11,7 @@ REPORTS = {
     "revenue": [
         "daily_revenue", "top_orders_per_day", "orders_above_daily_average", "top_products_per_day",
         "monthly_best_seller", "monthly_revenue_growth", "monthly_department_revenue",
-        "basket_size_per_day", "product_rolling_units",
+        "basket_size_per_day", "product_rolling_units", "weekly_revenue_by_status_group",
     ],
     "items": [
         "item_revenue_share", "dominant_items", "top_item_gap", "items_running_window",
@@ -28,7 +28,7 @@ REPORTS = {
     "customers": [
         "top_customers", "top_customers_per_state", "customer_order_summary",
         "customers_without_orders", "customer_running_spend", "customer_cohort_retention",
-        "top_cities", "repeat_customer_rate",
+        "top_cities", "repeat_customer_rate", "customer_lifetime_value",
     ],
     "orders": [
         "orders_per_status", "completed_orders_sql_bucket", "order_status_labels",
