@@ -8,7 +8,8 @@ Parquet scan read only those two columns, and its filters reach the scan.
 The raw export repeats some rows. Every table with a key promises that rows
 sharing the key are exact copies, so de-duplicating a projection that keeps
 the key is the same as de-duplicating whole rows, and much cheaper to
-shuffle. ``unique`` does exactly that.
+shuffle. ``unique`` does exactly that. Tables already cleaned and published
+to a catalog database (``RetailTables.from_database``) are read as they are.
 """
 
 from __future__ import annotations
