@@ -335,3 +335,43 @@ select cast(date_trunc('week', cast(order_date as date)) as date) as week_start,
   count(*) as orders, cast(round(sum(r), 2) as decimal(28,2)) as revenue
 from n group by 1, 2
 """
+
+
+def basket_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the orders whose lines reach a department, and how many mix departments.
+
+    Lines are reduced to distinct (order, department) pairs first (partial
+    aggregation), then counted per order, so an order with many lines costs
+    one row per department it touches. Lines whose product or category is
+    unknown are left out; every status counts.
+    """
+    t = tables(spark, folder)
+    items = t.items("order_item_id", OID, "order_item_product_id")
+    catalogue = t.products("product_id", "product_category_id").join(
+        t.categories("category_id", "category_department_id"),
+        F.col("product_category_id") == F.col("category_id"),
+    )
+    pairs = (
+        items.join(catalogue, F.col("order_item_product_id") == F.col("product_id"))
+        .select(F.col(OID).alias("order_id"), F.col("category_department_id").alias("department_id"))
+        .distinct()
+    )
+    per_order = pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias("_departments"))
+    dated = per_order.join(t.orders("order_id", "order_date"), "order_id")
+    months = dated.groupBy(calendar.year_month().alias("year_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("_departments") > 1, 1)).alias("mixed_orders"),
+    )
+    return months.withColumn("mixed_share", F.col("mixed_orders") / F.col("orders"))
+
+
+BASKET_CATEGORY_MIX_SQL = """
+with i as (select distinct * from order_items), o as (select distinct order_id, order_date from retail_orders),
+p as (select distinct i.order_item_order_id as order_id, c.category_department_id as d
+      from i join products pr on pr.product_id = i.order_item_product_id
+             join categories c on c.category_id = pr.product_category_id),
+po as (select order_id, count(*) as n from p group by 1)
+select cast(year(o.order_date) * 100 + month(o.order_date) as bigint) as year_month, count(*) as orders,
+       count(*) filter (where po.n > 1) as mixed_orders, (count(*) filter (where po.n > 1)) / count(*) as mixed_share
+from po join o using (order_id) group by 1
+"""

@@ -12,6 +12,7 @@ REPORTS = {
         "daily_revenue", "top_orders_per_day", "orders_above_daily_average", "top_products_per_day",
         "monthly_best_seller", "monthly_revenue_growth", "monthly_department_revenue",
         "basket_size_per_day", "product_rolling_units", "weekly_revenue_by_status_group",
+        "basket_category_mix",
     ],
     "items": [
         "item_revenue_share", "dominant_items", "top_item_gap", "items_running_window",
