@@ -57,21 +57,24 @@ def answers(replies: pa.Table, hashes: np.ndarray, buckets: int) -> np.ndarray:
     return out
 
 
-def ask(chunks: DataFrame, requests: Callable[[pa.Table], pa.Table], fields: str, answer: Callable[[list[dict]], list[np.ndarray]]) -> DataFrame:
-    """Send what `requests` makes of each chunk (bucket, chunk and binary `fields`) to the buckets.
+def ask(requests: DataFrame, answer: Callable[[list[dict]], list[np.ndarray]]) -> DataFrame:
+    """Bring requests (bucket, chunk and any binary columns) to their buckets.
 
     `answer` gets all rows of a bucket and returns an array for each. The result has a
     row (chunk, bucket, reply) for each request.
     """
 
     def reply(bucket: pa.Table) -> pa.Table:
-        rows = bucket.to_pylist()
-        out = [a.tobytes() for a in answer(rows)]
+        out = [a.tobytes() for a in answer(bucket.to_pylist())]
         return pa.table({"chunk": bucket.column("chunk"), "bucket": bucket.column("bucket"), "reply": pa.array(out, pa.binary())})
 
-    sent = chunks.groupBy("chunk").applyInArrow(requests, f"bucket int, chunk int, {fields}")
-    return sent.groupBy("bucket").applyInArrow(reply, "chunk int, bucket int, reply binary")
+    return requests.groupBy("bucket").applyInArrow(reply, "chunk int, bucket int, reply binary")
 
 
-def chunk_number(chunk: pa.Table) -> int:
-    return chunk.column("chunk")[0].as_py()
+def requests(chunk: pa.Table, starts: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """A row for each bucket with its part of each column; the columns are in the order of `by_bucket`."""
+    size = len(starts) - 1
+    cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
+    number = chunk.column("chunk")[0].as_py()
+    head = {"bucket": pa.array(range(size), pa.int32()), "chunk": pa.array([number] * size, pa.int32())}
+    return pa.table(head | {name: cut(values) for name, values in columns.items()})

@@ -64,12 +64,7 @@ def _requests(buckets: int):
         _, shingles, _ = _chunk_sets(chunk)
         shingles = shingles[shingles < _HALF]
         order, starts = exchange.by_bucket(shingles, buckets)
-        packed = (shingles[order] & _LOW).astype(np.uint32)
-        rows = [packed[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
-        number = exchange.chunk_number(chunk)
-        return pa.table({
-            "bucket": pa.array(range(buckets), pa.int32()), "chunk": pa.array([number] * buckets, pa.int32()), "hashes": pa.array(rows, pa.binary()),
-        })
+        return exchange.requests(chunk, starts, hashes=(shingles[order] & _LOW).astype(np.uint32))
 
     return requests
 
@@ -135,7 +130,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     chunks, buckets = exchange.in_chunks(docs)
-    replies = exchange.ask(chunks, _requests(buckets), "hashes binary", _holders)
+    requests = chunks.groupBy("chunk").applyInArrow(_requests(buckets), "bucket int, chunk int, hashes binary")
+    replies = exchange.ask(requests, _holders)
     folder = work_folder(spark, "shingles")
     chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(_measure(buckets), _MEASURED).write.parquet(folder)
     measured = spark.read.parquet(folder)
