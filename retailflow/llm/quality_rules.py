@@ -28,8 +28,8 @@ CHUNK_BAND = (1.25, 4.0)
 #: Share of chunks that may lie outside their band.
 BAD_CHUNKS = 0.5
 
-SCHEMA = """doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
-    n_repeat_words long, ratio double, bad_chunks double"""
+MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
+    ratio double, bad_chunks double"""
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _BLANKS = " \t\n\v\f\r"
@@ -70,32 +70,30 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         # A last piece of under half a chunk is too short to judge.
         chunks = [ratio(part[at : at + CHUNK_BYTES]) for at in range(0, len(part) - CHUNK_BYTES // 2 + 1, CHUNK_BYTES)]
         bad.append(sum(not CHUNK_BAND[0] <= x <= CHUNK_BAND[1] for x in chunks) / max(1, len(chunks)))
-    columns = [
-        batch.column("doc_id"),
-        np.diff(first),
-        chars,
-        per_text(_SYMBOLS[data]),
-        [_repeated_lines(text or "") for text in batch.column("text").to_pylist()],
-        _repeated_words(hashes, first),
-        ratios,
-        bad,
-    ]
-    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "bad_chunks"]
-    return pa.RecordBatch.from_arrays(
-        [c if isinstance(c, pa.Array) else pa.array(c, pa.float64() if n in names[6:] else pa.int64()) for n, c in zip(names, columns)], names
-    )
+    measures = {
+        "n_words": np.diff(first),
+        "word_chars": chars,
+        "n_symbols": per_text(_SYMBOLS[data]),
+        "n_dup_lines": np.array([_repeated_lines(text or "") for text in batch.column("text").to_pylist()], np.int64),
+        "n_repeat_words": _repeated_words(hashes, first),
+        "ratio": np.array(ratios, np.float64),
+        "bad_chunks": np.array(bad, np.float64),
+    }
+    return pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, measures.values())], ["row", *measures])
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """One row per row of `docs` (doc_id, text) with its measures and whether to keep it.
+def judge(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Each row of `docs`, as a struct `row`, with the measures of its text and whether to keep it.
 
     Fails at once: under 50 words, or more than half of the words in three-word
     windows that the text repeats. The rest is kept if the whole text and at least
     half of its chunks compress within their bands. A null text counts as empty and
-    fails. Rows that repeat are judged one by one; other columns are ignored. Text is
-    read in slices inside each task, without a shuffle.
+    fails. Rows that repeat are judged one by one. Texts are read in slices inside each
+    task, without a shuffle.
     """
-    measured = texts.map_texts(docs, _measure, SCHEMA, doc_id=docs["doc_id"].cast("long"), text=docs["text"])
+    schema = f"row {docs.schema.simpleString()}, {MEASURES}"
+    measured = texts.map_texts(docs, _measure, schema, row=F.struct(*docs.columns), text=docs[text])
+    measured = measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     in_band, low = F.lit(False), 0
     measured = measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     for below, least, most in BANDS:
@@ -104,9 +102,14 @@ def judge(docs: DataFrame) -> DataFrame:
     return measured.withColumn("kept", ~F.col("base_failed") & in_band & (F.col("bad_chunks") <= BAD_CHUNKS))
 
 
+def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of `docs` that pass, with their own columns."""
+    return judge(docs, text).where("kept").select(*(F.col("row")[name].alias(name) for name in docs.columns))
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind each verdict."""
-    return judge(texts.documents(spark, folder)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return judge(texts.documents(spark, folder).select("doc_id", "text")).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "ratio", "bad_chunks",
     )
