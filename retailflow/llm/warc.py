@@ -59,8 +59,8 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     record = F.regexp_replace("value", r"^WARC/1\.1\r\n", "")
     length = F.regexp_extract(record, r"\r\nContent-Length: ([0-9]{1,18})\r\n", 1).try_cast("long")
     place = F.regexp_extract(record, r"\r\nX-Place: ([0-9]{20})\r\n", 1).try_cast("long")
-    body = F.octet_length(record) - F.instr(record, RECORD_END)  # only compared, so characters before it don't matter
-    last = record.endswith(RECORD_END) & (F.octet_length(F.substring_index(record, RECORD_END, -1)) == 0) & (body > length)
+    body = F.octet_length(record) - F.octet_length(F.substring_index(record, RECORD_END, 1)) - len(RECORD_END)
+    last = record.endswith(RECORD_END) & (body == length + len(RECORD_END))  # no other record follows in its file
     return found.select(place.alias("place"), F.when(last, F.regexp_replace(record, r"\r\n\r\n\z", "")).otherwise(record).alias("record"))
 
 
@@ -90,7 +90,7 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     widths, width = [], RANGE_BYTES
     top = max((side.agg(F.max("place")).first()[0] or 0) for side in levels[0])
     while True:
-        levels.append(tuple(_parents(side, width) for side in levels[-1]))
+        levels.append(tuple(_parents(side, width).checkpoint() for side in levels[-1]))
         widths.append(width)
         if width > top:
             break
@@ -111,7 +111,7 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
 
     found = None
     for level in reversed(range(len(levels))):
-        found = differing(level, found)
+        found = differing(level, found).checkpoint()
     status = F.when(F.col("left_digest").isNull(), "missing left").when(F.col("right_digest").isNull(), "missing right").otherwise("changed")
     return found.select(
         F.floor(F.col("place") / ARCHIVE_BYTES).alias("archive"), (F.col("place") % ARCHIVE_BYTES).alias("offset"),
