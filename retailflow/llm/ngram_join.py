@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import exchange, texts
@@ -26,6 +26,8 @@ from retailflow.llm.components import components
 from retailflow.session import work_folder
 
 SHINGLE_WORDS = 5
+#: Documents in a block of the product, and pairs whose overlaps one task counts.
+BLOCK_DOCS, PAIRS_PER_TASK = 256, 20_000
 
 _HALF = np.uint64(1 << 63)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -77,7 +79,10 @@ def _holders(rows: list[dict]) -> list[np.ndarray]:
     return np.split(magnitude, np.cumsum([len(e) for e in each])[:-1])
 
 
-_MEASURED = "doc_id long, n_shingles long, set_key long, typical double, shingles array<long>, columns array<long>"
+_MEASURED = "doc_id long, n_shingles long, set_key long, typical double, shingles array<long>, columns array<struct<column: long, place: int>>"
+
+
+_COLUMNS = pa.list_(pa.struct([("column", pa.int64()), ("place", pa.int32())]))
 
 
 def _measure(buckets: int):
@@ -100,23 +105,67 @@ def _measure(buckets: int):
             typical.append(float(np.mean(np.where(rank == 255, 0, rank))))
             sets.append(own.view(np.int64))
             rarest = np.lexsort((own, rank))[: len(own) // 4 + 1]
-            columns.append(own[rarest[rank[rarest] > 0]].view(np.int64))
+            shared = np.flatnonzero(rank[rarest] > 0)
+            columns.append([{"column": c, "place": k} for c, k in zip(own[rarest[shared]].view(np.int64).tolist(), shared.tolist())])
         return pa.table({
             "doc_id": pa.chunked_array(ids), "n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.int64()),
-            "typical": pa.array(typical, pa.float64()), "shingles": pa.array(sets, pa.list_(pa.int64())), "columns": pa.array(columns, pa.list_(pa.int64())),
+            "typical": pa.array(typical, pa.float64()), "shingles": pa.array(sets, pa.list_(pa.int64())), "columns": pa.array(columns, _COLUMNS),
         })
 
     return measure
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets overlap by at least three quarters of their union."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(side("b"), "b").join(side("a"), "a")
-        .where(100 * common >= 75 * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
-    )
+def _can_link(size: str, place: str, other_size: str, other_place: str) -> Column:
+    """Whether two sets can overlap enough if this column, at these places from their rarest, is the first they share.
+
+    Linked sets share at least 3/7 of the sum of their sizes, and none of it comes before the first.
+    """
+    needed = F.ceil((F.col(size) + F.col(other_size)) * 3 / 7 - 1e-6)
+    return (F.col(size) - F.col(place) >= needed) & (F.col(other_size) - F.col(other_place) >= needed)
+
+
+def _blocks(pairs: DataFrame) -> DataFrame:
+    """(doc_id, block): documents that were compared with the same one share blocks of about 256."""
+    leaders = pairs.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("leader"))
+    followers = leaders.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).alias("blocks"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    return leaders.join(followers, "leader").select("doc_id", F.xxhash64("leader", slot).alias("block"))
+
+
+def _overlaps(task: pa.Table, sets: pa.Table) -> pa.Table:
+    """The pairs of one task whose sets overlap by at least three quarters of their union."""
+    own = dict(zip(sets.column("doc_id").to_pylist(), (s.values.to_numpy() for s in sets.column("shingles"))))
+    pairs = task.select(["a", "b"]).sort_by("a")
+    left, right = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
+    keep = np.zeros(len(left), bool)
+    for rows in np.split(np.arange(len(left)), np.flatnonzero(np.diff(left)) + 1):
+        for some in np.split(rows, range(BLOCK_DOCS, len(rows), BLOCK_DOCS)):
+            if not len(some):
+                continue
+            mine, others = np.sort(own[left[some[0]]]), [own[r] for r in right[some]]
+            sizes = np.array([len(o) for o in others])
+            joined = np.concatenate(others)
+            found = mine[np.minimum(np.searchsorted(mine, joined), len(mine) - 1)] == joined
+            common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+            keep[some] = 100 * common >= 75 * (len(mine) + sizes - common)
+    return pairs.filter(pa.array(keep))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are linked, from the product of blocks of documents.
+
+    The pairs of two blocks are counted in one task, which gets each set once.
+    """
+    pairs = pairs.checkpoint()
+    tasks = max(exchange.LEAST_GROUPS, pairs.count() // PAIRS_PER_TASK)
+    for end in ("a", "b"):
+        own = blocks.select(F.col("doc_id").alias(end), F.col("block").alias(f"block_{end}"))
+        pairs = pairs.join(own, end, "left").withColumn(f"block_{end}", F.coalesce(f"block_{end}", F.xxhash64(end)))
+    both = F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b"))
+    pairs = pairs.select(F.pmod(both, F.lit(tasks)).alias("task"), "a", "b").checkpoint()
+    needed = pairs.select(F.col("task").alias("to"), F.col("a").alias("doc_id")).union(pairs.select("task", "b")).distinct()
+    sent = sets.join(needed, "doc_id").select("to", "doc_id", "shingles")
+    return pairs.groupBy("task").cogroup(sent.groupBy("to")).applyInArrow(_overlaps, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -139,29 +188,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Documents with equal sets are one: that of the smallest id stands for them.
     classes = measured.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     first = measured.join(classes, "set_key").where("doc_id = first")
-    columns = first.select("doc_id", "n_shingles", "typical", F.explode("columns").alias("column")).dropDuplicates(["column", "doc_id"])
+    columns = first.select("doc_id", "n_shingles", "typical", F.explode("columns").alias("found"))
+    columns = columns.select("doc_id", "n_shingles", "typical", "found.*").dropDuplicates(["column", "doc_id"])
     columns = columns.repartition("column").checkpoint()
 
-    fits = lambda a, b: 4 * F.least(a, b) >= 3 * F.greatest(a, b)
-    center = columns.groupBy("column").agg(F.max(F.struct("typical", "doc_id", "n_shingles")).alias("center"), F.count(F.lit(1)).alias("rows"))
+    center = columns.groupBy("column").agg(
+        F.max(F.struct("typical", "doc_id", "n_shingles", "place")).alias("center"), F.count(F.lit(1)).alias("rows")
+    )
     pairs = columns.join(center.where("rows > 1"), "column").where(F.col("doc_id") != F.col("center.doc_id"))
-    pairs = pairs.where(fits(F.col("n_shingles"), F.col("center.n_shingles"))).select(F.col("center.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    pairs = pairs.where(_can_link("n_shingles", "place", "center.n_shingles", "center.place"))
+    pairs = pairs.select(F.col("center.doc_id").alias("a"), F.col("doc_id").alias("b"))
     sets = first.select("doc_id", "shingles")
-    links = _linked(pairs.distinct(), sets).checkpoint()
+    pairs = pairs.distinct().checkpoint()
+    blocks = _blocks(pairs).checkpoint()
+    links = _linked(pairs, sets, blocks).checkpoint()
     groups = components(links)
 
     # What is left: documents that share a column but no group yet.
     placed = columns.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("grp", F.coalesce("component", "doc_id"))
-    placed = placed.select("column", "doc_id", "n_shingles", "grp").checkpoint()
+    placed = placed.select("column", "doc_id", "n_shingles", "place", "grp").checkpoint()
     largest = placed.groupBy("column", "grp").count().groupBy("column").agg(
         F.max(F.struct("count", "grp")).alias("most"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").select("column", F.col("most.grp").alias("most"))
     outside = placed.join(largest, "column").where("grp != most").select(
-        "column", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size"), F.col("grp").alias("other")
+        "column", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size"), F.col("place").alias("at"), F.col("grp").alias("other")
     )
-    open_pairs = placed.join(outside, "column").where((F.col("grp") != F.col("other")) & fits(F.col("n_shingles"), F.col("size")))
+    open_pairs = placed.join(outside, "column").where((F.col("grp") != F.col("other")) & _can_link("n_shingles", "place", "size", "at"))
     open_pairs = open_pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-    groups = components(links.union(_linked(open_pairs, sets)))
+    groups = components(links.union(_linked(open_pairs, sets, blocks)))
 
     named = classes.join(groups.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("set_key", F.coalesce("component", "first").alias("component"))
