@@ -86,7 +86,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .join(_size_checked(known, "benchmark-blocks"), "hash", "left_semi")
         .select("doc_id").distinct()
     )
-    docs = docs.join(_size_checked(candidates, "leak-candidates"), "doc_id", "left_semi")
+    # Written too, or Spark would make templates of all documents again before it drops most of them.
+    docs = _size_checked(docs.join(_size_checked(candidates, "leak-candidates"), "doc_id", "left_semi"), "candidate-texts")
 
     questions = _windows(items, "item_id").select(
         "item_id", F.col("position").alias("item_position"), "hash", F.col("values").alias("item_values")
