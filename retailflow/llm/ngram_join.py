@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = columns.join(center.where("rows > 1"), "column").where(F.col("doc_id") != F.col("center.doc_id"))
     pairs = pairs.where(_can_link("n_shingles", "place", "center.n_shingles", "center.place"))
     pairs = pairs.select(F.col("center.doc_id").alias("a"), F.col("doc_id").alias("b"))
-    sets = first.select("doc_id", "shingles")
+    sets = measured.select("doc_id", "shingles").where("shingles is not null")
     pairs = pairs.distinct().checkpoint()
     blocks = _blocks(pairs).checkpoint()
     links = _linked(pairs, sets, blocks).checkpoint()
