@@ -70,7 +70,9 @@ def product_pair_lift(spark: SparkSession, folder: str, min_support: float = 0.0
     bought together more often than independent choices would explain.
     """
     pairs, support, n_baskets = _pairs_with_counts(spark, folder, min_support)
-    lift = F.col("pair_orders") * n_baskets / (F.col("_a_orders") * F.col("_b_orders"))
+    # As doubles, since products of counts outgrow 64 bits on very large histories.
+    a_orders, b_orders = F.col("_a_orders").cast("double"), F.col("_b_orders").cast("double")
+    lift = F.col("pair_orders").cast("double") * n_baskets / (a_orders * b_orders)
     return pairs.select("product_a", "product_b", "pair_orders", support.alias("support"), lift.alias("lift"))
 
 

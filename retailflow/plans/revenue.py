@@ -192,7 +192,7 @@ def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     joined = months.join(prev, prev_key == F.col("_prev_month"), "left")
     growth = F.when(
         F.col("previous_revenue") != 0,
-        ((F.col("revenue") - F.col("previous_revenue")) / F.col("previous_revenue")).cast("double"),
+        (F.col("revenue") - F.col("previous_revenue")).cast("double") / F.col("previous_revenue").cast("double"),
     )
     return joined.select("year_month", "revenue", "previous_revenue", growth.alias("growth"))
 
@@ -342,18 +342,18 @@ def basket_category_mix(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines are reduced to distinct (order, department) pairs first (partial
     aggregation), then counted per order, so an order with many lines costs
-    one row per department it touches. Lines whose product or category is
-    unknown are left out; every status counts.
+    one row per department it touches. Lines whose product, category or
+    department is unknown are left out; every status counts.
     """
     t = tables(spark, folder)
     items = t.items("order_item_id", OID, "order_item_product_id")
     catalogue = t.products("product_id", "product_category_id").join(
         t.categories("category_id", "category_department_id"),
         F.col("product_category_id") == F.col("category_id"),
-    )
+    ).join(t.departments("department_id"), F.col("category_department_id") == F.col("department_id"))
     pairs = (
         items.join(catalogue, F.col("order_item_product_id") == F.col("product_id"))
-        .select(F.col(OID).alias("order_id"), F.col("category_department_id").alias("department_id"))
+        .select(F.col(OID).alias("order_id"), "department_id")
         .distinct()
     )
     per_order = pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias("_departments"))
@@ -369,7 +369,8 @@ BASKET_CATEGORY_MIX_SQL = """
 with i as (select distinct * from order_items), o as (select distinct order_id, order_date from retail_orders),
 p as (select distinct i.order_item_order_id as order_id, c.category_department_id as d
       from i join products pr on pr.product_id = i.order_item_product_id
-             join categories c on c.category_id = pr.product_category_id),
+             join categories c on c.category_id = pr.product_category_id
+             join departments d on d.department_id = c.category_department_id),
 po as (select order_id, count(*) as n from p group by 1)
 select cast(year(o.order_date) * 100 + month(o.order_date) as bigint) as year_month, count(*) as orders,
        count(*) filter (where po.n > 1) as mixed_orders, (count(*) filter (where po.n > 1)) / count(*) as mixed_share
