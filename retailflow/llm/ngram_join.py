@@ -6,7 +6,8 @@ threshold, and bounds that follow from the sizes of the sets find it:
 
 - Screening: the corpus says how many documents hold each shingle, for the half of all
   shingles with the smaller hashes. A document that shares too few of them can't have a
-  link. Most documents end here.
+  link. Most documents end here. Of those left, each different set counts once, and
+  all of its shingles are looked up among these sets, which rules out more.
 - Blocks: a document needs only its `size / 4 + 1` rarest shingles to meet each
   partner in at least one column.
 - Overlaps are counted for each column's most typical document against the others
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,42 +81,76 @@ def _holders(rows: list[dict]) -> list[np.ndarray]:
     return np.split(magnitude, np.cumsum([len(e) for e in each])[:-1])
 
 
-_MEASURED = "doc_id long, n_shingles long, set_key long, typical double, shingles array<long>, columns array<struct<column: long, place: int>>"
-
-
-_COLUMNS = pa.list_(pa.struct([("column", pa.int64()), ("place", pa.int32())]))
-
-
 def _measure(buckets: int):
-    """Size of each document's set; for those that can have links also the set, its key, and its rarest shingles."""
+    """Size of each document's set; for those that can have links also the set and its key."""
 
     def measure(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         ids, shingles, sizes = _chunk_sets(chunk)
         known = shingles < _HALF
-        holders = np.full(len(shingles), 255, np.uint8)
-        holders[known] = exchange.answers(replies, shingles[known], buckets)
+        alone = np.zeros(len(shingles), bool)
+        alone[known] = exchange.answers(replies, shingles[known], buckets) == 0
         ends = np.cumsum(sizes)
-        keys, typical, sets, columns = [], [], [], []
+        keys, sets = [], []
         for start, end in zip(ends - sizes, ends):
-            own, rank = shingles[start:end], holders[start:end]
-            if not len(own) or 4 * np.count_nonzero(rank == 0) > len(own):
-                keys.append(None), typical.append(None), sets.append(None), columns.append(None)
+            own = shingles[start:end]
+            if not len(own) or 4 * np.count_nonzero(alone[start:end]) > len(own):
+                keys.append(None), sets.append(None)
                 continue
             with np.errstate(over="ignore"):
                 keys.append(int(texts.mix(np.array([np.sum(texts.mix(own)) + np.uint64(len(own))], np.uint64)).view(np.int64)[0]))
-            typical.append(float(np.mean(np.where(rank == 255, 0, rank))))
             sets.append(own.view(np.int64))
-            rarest = np.lexsort((own, rank))[: len(own) // 4 + 1]
-            shared = np.flatnonzero(rank[rarest] > 0)
-            columns.append([{"column": c, "place": k} for c, k in zip(own[rarest[shared]].view(np.int64).tolist(), shared.tolist())])
         return pa.table({
-            "doc_id": pa.chunked_array(ids), "n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.int64()),
-            "typical": pa.array(typical, pa.float64()), "shingles": pa.array(sets, pa.list_(pa.int64())), "columns": pa.array(columns, _COLUMNS),
+            "doc_id": pa.chunked_array(ids), "n_shingles": pa.array(sizes, pa.int64()),
+            "set_key": pa.array(keys, pa.int64()), "shingles": pa.array(sets, pa.list_(pa.int64())),
         })
 
     return measure
 
 
+def _flat_sets(chunk: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The rows of a chunk of sets in a fixed order, their shingles one set after the other, and the sets' sizes."""
+    chunk = chunk.sort_by([("doc_id", "ascending"), ("set_key", "ascending")])
+    sets = chunk.column("shingles")
+    return chunk, pc.list_flatten(sets).to_numpy().view(np.uint64), pc.list_value_length(sets).to_numpy()
+
+
+def _set_requests(buckets: int):
+    def requests(chunk: pa.Table) -> pa.Table:
+        chunk, shingles, _ = _flat_sets(chunk)
+        order, starts = exchange.by_bucket(shingles, buckets)
+        return exchange.requests(chunk, starts, hashes=(shingles[order] & _LOW).astype(np.uint32))
+
+    return requests
+
+
+_COLUMNS = pa.list_(pa.struct([("column", pa.int64()), ("place", pa.int32())]))
+
+
+def _rarest(buckets: int):
+    """The rarest shingles of each set that can still have links, and how widespread its shingles are on average."""
+
+    def rarest(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        chunk, shingles, sizes = _flat_sets(chunk)
+        holders = exchange.answers(replies, shingles, buckets)
+        ends = np.cumsum(sizes)
+        typical, columns = [], []
+        for start, end in zip(ends - sizes, ends):
+            own, rank = shingles[start:end], holders[start:end]
+            typical.append(float(np.mean(rank)))
+            if 4 * np.count_nonzero(rank == 0) > len(own):
+                columns.append([])
+                continue
+            first = np.lexsort((own, rank))[: len(own) // 4 + 1]
+            shared = np.flatnonzero(rank[first] > 0)
+            columns.append([{"column": c, "place": k} for c, k in zip(own[first[shared]].view(np.int64).tolist(), shared.tolist())])
+        return pa.table({
+            "doc_id": chunk.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
+            "typical": pa.array(typical, pa.float64()), "columns": pa.array(columns, _COLUMNS),
+        })
+
+    return rarest
+
+
 def _can_link(size: str, place: str, other_size: str, other_place: str) -> Column:
     """Whether two sets can overlap enough if this column, at these places from their rarest, is the first they share.
 
@@ -182,13 +218,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     requests = chunks.groupBy("chunk").applyInArrow(_requests(buckets), "bucket int, chunk int, hashes binary")
     replies = exchange.ask(requests, _holders)
     folder = work_folder(spark, "shingles")
-    chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(_measure(buckets), _MEASURED).write.parquet(folder)
+    chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(
+        _measure(buckets), "doc_id long, n_shingles long, set_key long, shingles array<long>"
+    ).write.parquet(folder)
     measured = spark.read.parquet(folder)
 
     # Documents with equal sets are one: that of the smallest id stands for them.
     classes = measured.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    first = measured.join(classes, "set_key").where("doc_id = first")
-    columns = first.select("doc_id", "n_shingles", "typical", F.explode("columns").alias("found"))
+    first = measured.join(classes, "set_key").where("doc_id = first").select(
+        F.pmod(F.xxhash64("set_key"), F.lit(buckets)).cast("int").alias("chunk"), "doc_id", "set_key", "shingles"
+    ).groupBy("chunk")
+    replies = exchange.ask(first.applyInArrow(_set_requests(buckets), "bucket int, chunk int, hashes binary"), _holders)
+    columns = first.cogroup(replies.groupBy("chunk")).applyInArrow(
+        _rarest(buckets), "doc_id long, n_shingles long, typical double, columns array<struct<column: long, place: int>>"
+    ).select("doc_id", "n_shingles", "typical", F.explode("columns").alias("found"))
     columns = columns.select("doc_id", "n_shingles", "typical", "found.*").dropDuplicates(["column", "doc_id"])
     columns = columns.repartition("column").checkpoint()
 
