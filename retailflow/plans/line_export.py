@@ -22,31 +22,32 @@ def _parse(spark: SparkSession, folder: str, strict: bool) -> DataFrame:
     return order_lines.parse_lines(tables(spark, folder).lines(), strict=strict)
 
 
+def _parse_once(spark: SparkSession, folder: str, strict: bool) -> DataFrame:
+    """Parsed lines from a table written for this run, for jobs with more than one output."""
+    path = work_folder(spark, "order_lines_parsed")
+    _parse(spark, folder, strict).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def order_lines_parsed(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """Typed order-line rows of every valid line, repeats kept.
 
     Rejected lines are written with their reason to ``rejects`` (a new
     folder under the checkpoint folder when not given).
     """
-    parsed = _parse(spark, folder, strict=True)
+    parsed = _parse_once(spark, folder, strict=True)
     target = rejects or work_folder(spark, "order_lines_rejected")
     order_lines.rejected_lines(parsed).write.mode("overwrite").parquet(target)
     return order_lines.valid_rows(parsed)
 
 
-def _distinct_valid(spark: SparkSession, folder: str, counts: str | None) -> DataFrame:
-    parsed = _parse(spark, folder, strict=False)
-    target = counts or work_folder(spark, "order_lines_reject_counts")
-    rejected = order_lines.rejected_lines(parsed)
-    rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).write.mode(
-        "overwrite"
-    ).parquet(target)
-    return order_lines.valid_rows(parsed).distinct()
-
-
 def order_revenue_from_text(spark: SparkSession, folder: str, reject_counts: str | None = None) -> DataFrame:
     """Unrounded revenue of each order in the raw export; rejected lines counted by reason."""
-    rows = _distinct_valid(spark, folder, reject_counts)
+    parsed = _parse_once(spark, folder, strict=False)
+    target = reject_counts or work_folder(spark, "order_lines_reject_counts")
+    counts = order_lines.rejected_lines(parsed).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    counts.write.mode("overwrite").parquet(target)
+    rows = order_lines.valid_rows(parsed).distinct()
     return rows.groupBy(F.col(OID).alias("order_id")).agg(money.exact_sum(SUB).alias("revenue"))
 
 
@@ -69,11 +70,9 @@ select oid as order_id, cast(sum(s) as decimal(28,2)) as revenue from r group by
 """
 
 
-def order_revenue_count_from_text(
-    spark: SparkSession, folder: str, reject_counts: str | None = None
-) -> DataFrame:
-    """Each order's unrounded revenue and distinct valid line count, in one aggregation."""
-    rows = _distinct_valid(spark, folder, reject_counts)
+def order_revenue_count_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's unrounded revenue and distinct valid line count, in one pass over the export."""
+    rows = order_lines.valid_rows(_parse(spark, folder, strict=False)).distinct()
     return rows.groupBy(F.col(OID).alias("order_id")).agg(
         money.exact_sum(SUB).alias("revenue"), F.count(F.lit(1)).alias("item_count")
     )

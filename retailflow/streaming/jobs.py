@@ -62,9 +62,14 @@ def stream_daily_revenue_into(
     max_files_per_trigger: int | None = None,
     orders_unique: bool = False,
 ) -> DataFrame:
-    """Consume all new order-line files, update the daily result table, and return its rows."""
+    """Consume all new order-line files, update the daily result table, and return its rows.
+
+    Orders with repeated rows are made unique once, before the stream starts.
+    """
+    if not orders_unique:
+        orders = orders.groupBy("order_id").agg(F.max("order_date").alias("order_date")).checkpoint()
     lines = _stream(spark, items_source, model.ORDER_ITEMS, max_files_per_trigger)
-    run_complete(daily_revenue_updates(lines, orders, orders_unique), checkpoint, result)
+    run_complete(daily_revenue_updates(lines, orders, orders_unique=True), checkpoint, result)
     current = latest_version(spark, result)
     return current.select(
         "order_date", "item_count", F.round("exact_revenue", 2).cast(MONEY_SUM).alias("revenue")

@@ -1,8 +1,10 @@
 """The writing jobs do their stated steps: file counts, append or replace, side outputs, reruns."""
 
 import os
+from decimal import Decimal as D
 
 from conftest import data_dir
+from fixtures import write_tables
 from pyspark.sql import functions as F
 
 from retailflow.plans import exports, line_export
@@ -56,7 +58,15 @@ def test_parsed_lines_set_rejects_aside_with_reasons(spark, scratch):
 
 
 def test_reject_counts_cover_every_rejected_line(spark, scratch):
+    # Made-up export lines, some of them broken on purpose.
+    lines = ["1,7,5,1,2.50,2.50", "1,7,5,1,2.50,2.50", "2,7,5,1,1.00,1.00", "", "  ", "# note", "3,x,5,1,2,2", "4,7", "5,7,5,1,N/A,2"]
+    folder = write_tables(spark, os.path.join(scratch, "raw"), {"order_item_lines": [(line,) for line in lines]})
     counts_path = os.path.join(scratch, "counts")
-    line_export.order_revenue_from_text(spark, data_dir("odd"), counts_path).count()
-    counted = spark.read.parquet(counts_path).agg(F.sum("lines")).first()[0]
-    assert counted > 0
+    assert [tuple(r) for r in line_export.order_revenue_from_text(spark, folder, counts_path).collect()] == [(7, D("3.50"))]
+    counted = {r.reason: r.lines for r in spark.read.parquet(counts_path).collect()}
+    assert counted == {"blank": 2, "comment": 1, "bad_id": 1, "field_count": 1, "bad_number": 1}
+
+
+def test_published_tables_have_one_file_for_each_bucket(spark):
+    exports.publish_retail_tables(spark, data_dir("sf0.001"), "bucket_files", buckets=4)
+    assert len(spark.table("bucket_files.order_items").inputFiles()) == 4
