@@ -4,8 +4,10 @@ Attaching a group total to each row could be a window over the group, but a
 window holds a whole group in one task. ``with_group_values`` aggregates
 instead (partial aggregation inside each task, so a hot group shrinks to one
 row per task before the shuffle) and joins the small result back on the
-group key; adaptive execution splits a skewed join partition if one group is
-very large.
+group key and its hash. Spark splits a skewed join partition only if the
+shuffle comes right before the join; the hash asks for that shuffle, where the
+aggregate's own would otherwise be reused, so one very large group is spread
+over several tasks.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ def with_group_values(
         F.col(k).eqNullSafe(F.col(r)) if null_safe else F.col(k) == F.col(r)
         for k, r in renamed.items()
     ]
+    cond.append(F.xxhash64(*renamed) == F.xxhash64(*renamed.values()))
     return df.join(totals, cond, "inner").drop(*renamed.values())
 
 

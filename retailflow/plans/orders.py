@@ -248,12 +248,20 @@ where not exists (select 1 from retail_orders o where o.order_id = i.order_item_
 
 
 def orders_left_join_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order with its lines' subtotals; orders without lines keep one row of nulls."""
+    """Every order with its lines' subtotals; orders without lines keep one row of nulls.
+
+    The two kinds of orders are joined apart: Spark can split an order with very many
+    lines in an inner join, but not where the lines are the optional side.
+    """
     t = tables(spark, folder)
     orders = t.orders("order_id", "order_status")
     items = t.items("order_item_id", OID, "order_item_subtotal")
-    joined = orders.join(items, F.col("order_id") == F.col(OID), "left")
-    return joined.select("order_id", "order_status", "order_item_id", "order_item_subtotal")
+    with_lines = t.raw("order_items").select(F.col(OID).alias("_oid")).distinct()
+    joined = orders.join(items, F.col("order_id") == F.col(OID)).drop(OID)
+    without = orders.join(with_lines, F.col("order_id") == F.col("_oid"), "left_anti")
+    return joined.unionByName(without, allowMissingColumns=True).select(
+        "order_id", "order_status", "order_item_id", "order_item_subtotal"
+    )
 
 
 ORDERS_LEFT_JOIN_ITEMS_SQL = """

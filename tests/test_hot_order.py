@@ -7,7 +7,7 @@ import pytest
 from conftest import data_dir
 from oracle import assert_same
 
-from retailflow.plans import items
+from retailflow.plans import items, orders
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,26 @@ def test_per_order_reports(spark, hot, report):
     assert_same(getattr(items, report)(spark, hot), hot, getattr(items, report.upper() + "_SQL"))
 
 
+def test_the_large_order_is_split_in_the_join(spark, hot):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        for report in (items.item_revenue_share, orders.orders_left_join_items):
+            df = report(spark, hot)
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), report.__name__
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_positions_with_the_large_order_split(spark, hot):
     df = items.order_items_by_subtotal_rows(spark, hot, hot_rows=5000)
     assert_same(df, hot, items.ORDER_ITEMS_BY_SUBTOTAL_ROWS_SQL)
