@@ -18,7 +18,9 @@ from .plans import (
     approx,
     catalog,
     customers,
+    deliveries,
     exports,
+    forecast,
     items,
     learning,
     line_export,
@@ -26,12 +28,13 @@ from .plans import (
     orders,
     quality,
     revenue,
+    status_log,
 )
 from .session import build_session
 from .streaming import jobs
 
 MODULES = (revenue, items, catalog, customers, orders, line_export, exports, quality, approx, mining,
-           learning, jobs)
+           learning, status_log, deliveries, forecast, jobs)
 
 
 def reports() -> dict:

@@ -76,6 +76,24 @@ DEPARTMENTS = T.StructType(
     ]
 )
 
+ORDER_ITEM_DELIVERIES = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("export_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        *ORDER_ITEMS.fields,
+    ]
+)
+
+ORDER_STATUS_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("order_status", T.StringType()),
+    ]
+)
+
 # Table name -> declared schema, in the order the shop exports them.
 SCHEMAS: dict[str, T.StructType] = {
     "retail_orders": ORDERS,
@@ -85,6 +103,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "categories": CATEGORIES,
     "departments": DEPARTMENTS,
+    "order_item_deliveries": ORDER_ITEM_DELIVERIES,
+    "order_status_changes": ORDER_STATUS_CHANGES,
 }
 
 # Table name -> the column that identifies one entity. Rows that agree on it
@@ -96,6 +116,8 @@ KEYS: dict[str, str] = {
     "products": "product_id",
     "categories": "category_id",
     "departments": "department_id",
+    "order_item_deliveries": "delivery_id",
+    "order_status_changes": "change_id",
 }
 
 # The order statuses the shop system writes, exactly as spelled there.

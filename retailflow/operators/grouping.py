@@ -41,6 +41,12 @@ def with_group_values(
     return df.join(totals, cond, "inner").drop(*renamed.values())
 
 
+def split_join(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a lookup with one row per key, so that Spark can split a key with very many rows."""
+    same = (F.col(key) == F.col(lookup_key)) & (F.xxhash64(key) == F.xxhash64(lookup_key))
+    return df.join(lookup, same, how)
+
+
 def lowest_per_group(
     df: DataFrame, group: str, value: str, tie_break: str
 ) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import money
+from ..functions import calendar, money
 from ..model import MONEY_SUM
 from ..operators import ranked, top_k, top_n_per_group, with_group_values
 from ..sources import tables
+from .revenue import lines_per_order_product
 
 OID, PID, SUB = "order_item_order_id", "order_item_product_id", "order_item_subtotal"
 
@@ -142,7 +143,7 @@ group by 1, 2 order by revenue desc nulls last, department_id limit 5
 def top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` products with the most revenue; lines of missing orders are left out."""
     t = tables(spark, folder)
-    items = t.items("order_item_id", OID, PID, SUB)
+    items = lines_per_order_product(t)
     order_ids = t.orders("order_id")
     per_product = (
         items.join(order_ids, F.col(OID) == F.col("order_id"))
@@ -168,6 +169,42 @@ group by 1, 2 order by revenue desc nulls last, product_id limit 10
 """
 
 
+def category_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products charged at another unit price than their list price, per month of their orders.
+
+    Lines are counted per order, product and price first, so neither a very large order nor
+    a best-seller reaches the joins line by line.
+    """
+    t = tables(spark, folder)
+    paid = F.col("order_item_product_price")
+    items = t.items("order_item_id", OID, PID, "order_item_product_price").where(paid.isNotNull())
+    items = items.groupBy(OID, PID, "order_item_product_price").agg(F.count(F.lit(1)).alias("_lines"))
+    products = t.products("product_id", "product_category_id", "product_price").where(F.col("product_price").isNotNull())
+    lines = items.join(t.orders("order_id", "order_date"), F.col(OID) == F.col("order_id")).join(
+        products, F.col(PID) == F.col("product_id")
+    )
+    changed = F.when(paid != F.col("product_price"), F.col("_lines")).otherwise(0)
+    months = lines.groupBy(
+        calendar.year_month().alias("year_month"), "product_id", "product_category_id", "product_price"
+    ).agg(
+        F.sum("_lines").alias("line_count"), F.sum(changed).alias("changed_lines"),
+        F.min(paid).alias("lowest_price"), F.max(paid).alias("highest_price"),
+    )
+    return months.where("changed_lines > 0")
+
+
+CATEGORY_PRICE_CHANGES_SQL = """
+with i as (select distinct * from order_items), o as (select distinct * from retail_orders)
+select cast(year(o.order_date) * 100 + month(o.order_date) as bigint) as year_month, p.product_id, p.product_category_id,
+       p.product_price, count(*) as line_count,
+       count(*) filter (where i.order_item_product_price <> p.product_price) as changed_lines,
+       min(i.order_item_product_price) as lowest_price, max(i.order_item_product_price) as highest_price
+from i join o on o.order_id = i.order_item_order_id join products p on p.product_id = i.order_item_product_id
+where i.order_item_product_price is not null and p.product_price is not null
+group by 1, 2, 3, 4 having changed_lines > 0
+"""
+
+
 def price_text(price: str = "product_price") -> Column:
     """A price written with two decimals and no grouping, for text-order comparisons."""
     return F.abs(F.col(price)).cast("string")

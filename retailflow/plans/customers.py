@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar
-from ..model import MONEY_SUM
-from ..operators import top_k, top_n_per_group, with_group_values
+from ..model import CUSTOMERS, MONEY_SUM
+from ..operators import split_join, top_k, top_n_per_group, with_group_values
 from ..sources import files, tables
 from .revenue import order_totals
 
@@ -300,3 +300,41 @@ select po.c as customer_id, f.first_day as first_order_day,
   cast(coalesce(round(sum(po.r), 2), 0) as decimal(28,2)) as revenue_total
 from po join f using (c) group by 1, 2
 """
+
+
+#: What analysts see instead of emails and passwords.
+MASK = "XXXXXXXXX"
+
+
+def masked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer once, email and password masked, and every city under its most frequent spelling.
+
+    Cities are the same if they are equal in lower case and without white space around them.
+    Of equally frequent spellings the first by code points is taken.
+    """
+    customers = tables(spark, folder).customers()
+    city = F.regexp_replace("customer_city", r"(?U)^\s+|\s+$", "")
+    customers = customers.withColumn("customer_city", city).withColumn("_city", F.lower("customer_city"))
+    spellings = customers.groupBy("_city", "customer_city").agg(F.count(F.lit(1)).alias("_n"))
+    names = spellings.groupBy(F.col("_city").alias("_key")).agg(
+        F.min_by("customer_city", F.struct(-F.col("_n"), "customer_city")).alias("_name")
+    )
+    named = split_join(customers, names, "_city", "_key", "left")
+    changed = {"customer_email": F.lit(MASK), "customer_password": F.lit(MASK), "customer_city": F.col("_name")}
+    return named.select(*[changed.get(c, F.col(c)).alias(c) for c in CUSTOMERS.fieldNames()])
+
+
+def customers_for_analysts(
+    spark: SparkSession, folder: str, table: str = "customers_for_analysts", database: str = "default"
+) -> DataFrame:
+    """The masked customers, published as a table that a rerun replaces."""
+    return spark.table(files.save_table(masked_customers(spark, folder), database, table))
+
+
+CUSTOMERS_FOR_ANALYSTS_SQL = """
+with c as (select distinct * replace (trim(customer_city, e' \\t\\n\\r') as customer_city) from customers),
+s as (select lower(customer_city) as k, customer_city as name, count(*) as n from c group by 1, 2),
+b as (select k, name from s qualify row_number() over (partition by k order by n desc, name) = 1)
+select c.* replace ('XXXXXXXXX' as customer_email, 'XXXXXXXXX' as customer_password, b.name as customer_city)
+from c left join b on b.k = lower(c.customer_city)
+"""

@@ -126,3 +126,33 @@ from c where n = 6
   and (e = '' or regexp_full_match(e, '[+-]?[0-9]+(\\.[0-9]{0,2})?'))
   and (g = '' or regexp_full_match(g, '[+-]?[0-9]+(\\.[0-9]{0,2})?'))
 """
+
+
+def line_export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """For each order in the raw export: its lines there and in the line table, and those only one side has.
+
+    Both sides are grouped together on all fields, which counts repeats once and finds the
+    matches in a single shuffle without a join.
+    """
+    exported = order_lines.valid_rows(_parse(spark, folder, strict=True)).withColumn("_table", F.lit(0))
+    stored = tables(spark, folder).raw("order_items").withColumn("_table", F.lit(1))
+    rows = exported.unionByName(stored).groupBy(*order_lines.FIELDS).agg(
+        F.max("_table").alias("_table"), F.max(1 - F.col("_table")).alias("_export")
+    )
+    counts = rows.groupBy(F.col(OID).alias("order_id")).agg(
+        F.sum("_table").alias("table_lines"), F.sum("_export").alias("export_lines"),
+        F.sum(1 - F.col("_export")).alias("missing_lines"), F.sum(1 - F.col("_table")).alias("extra_lines"),
+    )
+    return counts.where("export_lines > 0")
+
+
+LINE_EXPORT_RECONCILIATION_SQL = f"""
+with e as (select distinct * from ({ORDER_LINES_PARSED_SQL})), t as (select distinct * from order_items),
+n as (select order_item_order_id as id, count(*) as n from e group by 1),
+m as (select order_item_order_id as id, count(*) as n from t group by 1),
+missing as (select order_item_order_id as id, count(*) as n from (select * from t except select * from e) group by 1),
+extra as (select order_item_order_id as id, count(*) as n from (select * from e except select * from t) group by 1)
+select n.id as order_id, coalesce(m.n, 0) as table_lines, n.n as export_lines,
+       coalesce(missing.n, 0) as missing_lines, coalesce(extra.n, 0) as extra_lines
+from n left join m using (id) left join missing using (id) left join extra using (id)
+"""

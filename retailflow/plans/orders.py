@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar, dates, status, text
 from ..model import KNOWN_STATUSES, ORDER_ITEMS, ORDERS
+from ..operators import split_join
 from ..sources import tables
 
 ORDER_COLUMNS = ORDERS.fieldNames()
@@ -238,7 +239,7 @@ def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     order_ids = t.orders("order_id")
     items = t.items(*ORDER_ITEMS.fieldNames())
-    return items.join(order_ids, F.col(OID) == F.col("order_id"), "left_anti")
+    return split_join(items, order_ids, OID, "order_id", "left_anti")
 
 
 ORPHAN_ORDER_ITEMS_SQL = """

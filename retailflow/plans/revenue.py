@@ -113,8 +113,19 @@ where p.revenue * d.n >= d.s
 """
 
 
-def _lines_with_day_and_product(t: tables.RetailTables) -> DataFrame:
+def lines_per_order_product(t: tables.RetailTables) -> DataFrame:
+    """Units and revenue of each order and product, under the names of the line's columns.
+
+    A very large order shrinks to one row per product before it meets the orders.
+    """
     items = t.items("order_item_id", OID, "order_item_product_id", "order_item_quantity", SUB)
+    return items.groupBy(OID, "order_item_product_id").agg(
+        F.sum("order_item_quantity").alias("order_item_quantity"), money.exact_sum(SUB).alias(SUB)
+    )
+
+
+def _lines_with_day_and_product(t: tables.RetailTables) -> DataFrame:
+    items = lines_per_order_product(t)
     orders = t.orders("order_id", "order_date")
     products = t.products("product_id", "product_name")
     return items.join(orders, F.col(OID) == F.col("order_id")).join(
@@ -148,7 +159,7 @@ select * from r where revenue_rank <= 5
 def monthly_best_seller(spark: SparkSession, folder: str, first: int = 201307, last: int = 201407) -> DataFrame:
     """The product name with the most units in each month from ``first`` to ``last``, ties kept."""
     t = tables(spark, folder)
-    items = t.items("order_item_id", OID, "order_item_product_id", "order_item_quantity")
+    items = lines_per_order_product(t)
     orders = t.orders("order_id", "order_date").where(calendar.in_months(first, last))
     products = t.products("product_id", "product_name")
     lines = items.join(orders, F.col(OID) == F.col("order_id")).join(
@@ -213,7 +224,7 @@ from m left join m p
 def monthly_department_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of every department in every month."""
     t = tables(spark, folder)
-    items = t.items("order_item_id", OID, "order_item_product_id", SUB)
+    items = lines_per_order_product(t)
     orders = t.orders("order_id", "order_date")
     # The catalogue tables are small and fixed; Spark broadcasts them after
     # checking their size against its broadcast threshold.
@@ -280,9 +291,7 @@ def product_rolling_units(spark: SparkSession, folder: str, days: int = 7) -> Da
     sales count as zero.
     """
     t = tables(spark, folder)
-    items = t.items("order_item_id", OID, "order_item_product_id", "order_item_quantity").where(
-        F.col("order_item_product_id").isNotNull()
-    )
+    items = lines_per_order_product(t).where(F.col("order_item_product_id").isNotNull())
     orders = t.orders("order_id", "order_date")
     lines = items.join(orders, F.col(OID) == F.col("order_id"))
     per_day = lines.groupBy(

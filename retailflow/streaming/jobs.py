@@ -177,3 +177,41 @@ def stream_ingest_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_INGEST_ORDER_ITEMS_SQL = "select distinct * from (" + ORDER_LINES_PARSED_SQL + ")"
+
+
+def stream_product_sales_into(
+    spark: SparkSession, deliveries: str, checkpoint: str, result: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Consume all new deliveries, update each product's lines, units and revenue, and return them.
+
+    A line that is delivered again counts once. Lines are forgotten seven days after their
+    arrival, which bounds the state; a repeat after that counts again.
+    """
+    lines = _stream(spark, deliveries, model.ORDER_ITEM_DELIVERIES, max_files_per_trigger)
+    # Watermarks need an instant. Only differences of arrival times matter, so any time zone will do.
+    lines = lines.withColumn("arrived_at", F.col("arrived_at").cast("timestamp")).withWatermark("arrived_at", "7 days")
+    fresh = lines.dropDuplicatesWithinWatermark(order_lines.FIELDS).where(F.col("order_item_product_id").isNotNull())
+    sales = fresh.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum("order_item_subtotal"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+    )
+    run_complete(sales, checkpoint, result)
+    return latest_version(spark, result)
+
+
+def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's units and revenue, kept current while order lines are delivered as a stream."""
+    base = work_folder(spark, "stream_product_sales")
+    return stream_product_sales_into(
+        spark, single_file_source(table_path(folder, "order_item_deliveries")), os.path.join(base, "checkpoint"), os.path.join(base, "result")
+    )
+
+
+STREAM_PRODUCT_SALES_SQL = """
+select order_item_product_id as product_id, count(*) as line_count,
+       cast(coalesce(sum(order_item_quantity), 0) as bigint) as units, cast(coalesce(sum(order_item_subtotal), 0) as decimal(28,2)) as revenue
+from (select distinct order_item_id, order_item_order_id, order_item_product_id, order_item_quantity, order_item_subtotal,
+             order_item_product_price from order_item_deliveries)
+where order_item_product_id is not null group by 1
+"""

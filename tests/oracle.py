@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "retail_orders", "order_items", "order_item_lines", "customers",
-    "products", "categories", "departments",
+    "products", "categories", "departments", "order_item_deliveries", "order_status_changes",
 )
 
 

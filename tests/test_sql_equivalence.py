@@ -24,12 +24,13 @@ REPORTS = {
     "catalog": [
         "category_best_sellers", "gap_to_category_leader", "category_share_of_department",
         "top_departments", "top_products", "category_price_list", "top_priced_products",
-        "top_priced_products_text", "priced_products", "products_never_sold",
+        "top_priced_products_text", "priced_products", "products_never_sold", "category_price_changes",
     ],
     "customers": [
         "top_customers", "top_customers_per_state", "customer_order_summary",
         "customers_without_orders", "customer_running_spend", "customer_cohort_retention",
         "top_cities", "repeat_customer_rate", "customer_lifetime_value",
+        "customers_for_analysts",
     ],
     "orders": [
         "orders_per_status", "completed_orders_sql_bucket", "order_status_labels",
@@ -40,13 +41,15 @@ REPORTS = {
     ],
     "line_export": [
         "order_lines_parsed", "order_revenue_from_text", "order_revenue_count_from_text",
-        "order_lines_concatenated",
+        "order_lines_concatenated", "line_export_reconciliation",
     ],
     "exports": [
         "orders_orc_round_trip", "order_items_parquet_round_trip", "orders_avro_round_trip",
         "export_orders_tilde_text", "export_orders_json_append", "export_orders_single_csv",
         "export_city_revenue_parquet", "load_retail_tables",
     ],
+    "status_log": ["order_status_history", "status_backlog_per_day"],
+    "deliveries": ["late_line_report"],
     "quality": ["retail_data_quality"],
     "mining": ["frequent_product_pairs", "product_pair_lift"],
 }
@@ -70,7 +73,7 @@ def test_city_revenue_rows(spark, folder):
     assert_same(customers.city_revenue_rows(spark, path), path, customers.CITY_REVENUE_SQL)
 
 
-@pytest.mark.parametrize("report", ["stream_daily_revenue", "stream_status_counts", "stream_ingest_order_items"])
+@pytest.mark.parametrize("report", ["stream_daily_revenue", "stream_status_counts", "stream_ingest_order_items", "stream_product_sales"])
 def test_streams_match_duckdb(spark, report):
     from retailflow.streaming import jobs
 
