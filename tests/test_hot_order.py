@@ -48,7 +48,7 @@ def test_the_large_order_is_split_in_the_join(spark, hot):
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        for report in (items.item_revenue_share, orders.orders_left_join_items):
+        for report in (items.item_revenue_share, orders.orders_left_join_items, orders.orphan_order_items):
             df = report(spark, hot)
             df.collect()
             assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), report.__name__
