@@ -1,6 +1,8 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
-Texts become templates: numbers, names and units turn into typed placeholders.
+Texts become templates: numbers, names and units turn into typed placeholders. A capital
+at the start of a sentence doesn't tell a name from another word, so texts are compared
+in two readings, one for either case.
 Windows of template words are joined by hash. A hit counts only if the values in the
 placeholders correspond: one value of the question always became the same value of
 the document. DataFrame functions only.
@@ -29,31 +31,50 @@ UNITS = (
 
 
 def _plain_words(text: Column) -> Column:
-    """Lower-case words with single blanks between and after them; names (capitals within a sentence) start with `=`."""
-    marked = F.regexp_replace(F.translate(text, "=", " "), r"(?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", "=")
-    return F.concat(F.trim(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}=]+", " ")), F.lit(" "))
+    """Lower-case words with single blanks between and after them; `_` stands for the separators within a number.
+
+    Words with a capital start with `=` within a sentence, where they are names, and
+    with `^` anywhere else, where they may be names.
+    """
+    capitals = F.regexp_replace(F.translate(text, "=^_", "   "), r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}])", "^")
+    names = F.regexp_replace(capitals, r"\^(?<=[\p{Ll},;] \^)", "=")
+    numbers = F.regexp_replace(names, r"[.,'’\u00A0\u2009\u202F](?<=[0-9].)(?=[0-9])", "_")
+    return F.concat(F.trim(F.regexp_replace(F.lower(numbers), r"[^\p{L}\p{N}=^_]+", " ")), F.lit(" "))
 
 
 def _template(words: Column) -> Column:
     """The same words with placeholders, which are in capitals, for names, numbers and the units after them."""
     names = F.regexp_replace(words, r"=[^ ]+", "NAME")
-    units = F.regexp_replace(names, rf"(?<![^ ])([0-9][^ ]*+) (?:{'|'.join(UNITS)}) ", "NUMBER UNIT ")
+    units = F.regexp_replace(names, rf"(?<![^ ])([0-9][^ ]*+) \^?(?:{'|'.join(UNITS)}) ", "NUMBER UNIT ")
     return F.regexp_replace(units, r"(?<![^ ])[0-9][^ ]*+", "NUMBER")
 
 
+def _readings(template: Column) -> tuple[Column, Column]:
+    """The template with words that may be names read as words, and as names."""
+    return F.translate(template, "^", ""), F.regexp_replace(template, r"\^[^ ]+", "NAME")
+
+
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """All windows of each text: key, position, hash of the template, and the values in its placeholders."""
-    words = rows.select(key, _plain_words(F.col("text")).alias("plain")).select(
-        key, F.split(F.rtrim("plain"), " ").alias("plain"), F.split(F.rtrim(_template(F.col("plain"))), " ").alias("template")
-    ).where(F.size("template") >= WINDOW)
+    """All windows of each text in both readings: key, reading, position, hash of the template, and the values in its placeholders."""
+    as_words, as_names = _readings(F.col("template"))
+    words = rows.select(key, _plain_words(F.col("text")).alias("plain")).select(key, "plain", _template(F.col("plain")).alias("template"))
+    words = words.select(
+        key, F.split(F.rtrim(F.translate("plain", "=^", "")), " ").alias("plain"), F.posexplode(F.array(as_words, as_names)).alias("reading", "template")
+    ).withColumn("template", F.split(F.rtrim("template"), " ")).where(F.size("template") >= WINDOW)
     at = F.posexplode(F.transform(F.sequence(F.lit(1), F.size("template") - WINDOW + 1), lambda i: F.struct(
-        F.xxhash64(F.slice("template", i, WINDOW)).alias("hash"),
+        F.xxhash64("reading", F.slice("template", i, WINDOW)).alias("hash"),
         F.filter(
             F.arrays_zip(F.slice("template", i, WINDOW).alias("kind"), F.slice("plain", i, WINDOW).alias("value")),
             lambda w: w["kind"].isin("NAME", "NUMBER", "UNIT"),
         )["value"].alias("values"),
     )))
-    return words.select(key, at.alias("position", "window")).select(key, "position", "window.hash", "window.values")
+    return words.select(key, "reading", at.alias("position", "window")).select(key, "reading", "position", "window.hash", "window.values")
+
+
+def _block_hashes(blocks: DataFrame) -> DataFrame:
+    """The rows of `blocks` with the column `block`, a piece of a template, replaced by the hash of each of its readings."""
+    readings = F.when(F.col("block").contains("^"), F.array(*_readings(F.col("block")))).otherwise(F.array("block"))
+    return blocks.withColumn("block", F.explode(readings)).withColumn("hash", F.xxhash64("block")).drop("block")
 
 
 def _size_checked(rows: DataFrame, name: str) -> DataFrame:
@@ -77,24 +98,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     template = F.split(F.rtrim(_template(_plain_words(F.col("text")))), " ")
     starts = F.when(F.size("words") >= BLOCK, F.sequence(F.lit(1), F.size("words") - BLOCK + 1))
-    block = lambda i: F.xxhash64(F.concat(F.array_join(F.slice("words", i, BLOCK), " "), F.lit(" ")))
-    known = items.select(template.alias("words")).select(F.explode(F.transform(starts, block)).alias("hash")).distinct()
+    block = lambda i: F.concat(F.array_join(F.slice("words", i, BLOCK), " "), F.lit(" "))
+    known = _block_hashes(items.select(template.alias("words")).select(F.explode(F.transform(starts, block)).alias("block"))).distinct()
     blocks = F.regexp_extract_all(_template(_plain_words(F.col("text"))), F.lit(rf"\G(?:[^ ]++ ){{{BLOCK}}}"), 0)
     candidates = (
-        docs.select("doc_id", F.explode(blocks).alias("block"))
-        .select("doc_id", F.xxhash64("block").alias("hash"))
+        _block_hashes(docs.select("doc_id", F.explode(blocks).alias("block")))
         .join(_size_checked(known, "benchmark-blocks"), "hash", "left_semi")
         .select("doc_id").distinct()
     )
     # Written too, or Spark would make templates of all documents again before it drops most of them.
     docs = _size_checked(docs.join(_size_checked(candidates, "leak-candidates"), "doc_id", "left_semi"), "candidate-texts")
 
-    questions = _windows(items, "item_id").select(
+    questions = _windows(items, "item_id").drop("reading").select(
         "item_id", F.col("position").alias("item_position"), "hash", F.col("values").alias("item_values")
     )
     sizes = questions.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
     matches = _windows(docs, "doc_id").join(_size_checked(questions, "benchmark-windows"), "hash")
-    in_line = matches.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+    in_line = matches.groupBy("doc_id", "item_id", "reading", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.countDistinct("item_position").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"),
     )

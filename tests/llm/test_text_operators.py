@@ -157,6 +157,19 @@ def test_leaks_survive_other_numbers_but_not_mixed_ones(spark):
     assert {r["doc_id"] for r in decontaminate.find_leaks(docs, items).collect()} == {0, 1, 3}
 
 
+def test_leaks_survive_other_names_and_longer_numbers(spark):
+    apples = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have now?"
+    trees = "the old orchard behind our house has rows of young trees and 900 of them will bear fruit before the next long winter comes to us"
+    texts = [
+        apples, apples.replace("Tom", "Anna"), apples.lower(), trees.replace("900", "1,200"), trees.replace("900", "2.5"),
+        apples.replace("Tom buys", "Anna buys").replace("does Tom", "does Eve"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, apples), (2, trees)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)}
+
+
 def test_classifier_on_held_out_rows(spark):
     junk = lambda k: " ".join(w.upper() + "!!" for w in prose(k, 60).split())
     docs = spark.createDataFrame([(k, junk(k) if k % 4 == 0 else prose(k, 60)) for k in range(300)] + [(999, None)], "doc_id long, text string")
