@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from retailflow.llm import texts
 from retailflow.session import work_folder
 
-#: Words in the aligned blocks of documents that look for candidates.
-BLOCK = 5
-#: Words in the windows that confirm them.
+#: Words in the windows that are compared; a shorter question is one window.
 WINDOW = 8
 #: A question is found if this share of its windows matches in line, or this many.
 LEAST_SHARE, ENOUGH_WINDOWS = 0.5, 12
@@ -54,17 +52,21 @@ def _readings(template: Column) -> tuple[Column, Column]:
     return F.translate(template, "^", ""), F.regexp_replace(template, r"\^[^ ]+", "NAME")
 
 
-def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """All windows of each text in both readings: key, reading, position, hash of the template, and the values in its placeholders."""
+def _windows(rows: DataFrame, key: str, lengths: Column) -> DataFrame:
+    """Windows of the given lengths of each text in both readings: key, reading, position, hash, and the values in its placeholders.
+
+    The hash is that of the template, and for windows shorter than WINDOW also of the words themselves.
+    """
     as_words, as_names = _readings(F.col("template"))
-    words = rows.select(key, _plain_words(F.col("text")).alias("plain")).select(key, "plain", _template(F.col("plain")).alias("template"))
+    words = rows.select(key, _plain_words(F.col("text")).alias("plain")).where("plain != ' '").select(key, "plain", _template(F.col("plain")).alias("template"))
     words = words.select(
         key, F.split(F.rtrim(F.translate("plain", "=^", "")), " ").alias("plain"), F.posexplode(F.array(as_words, as_names)).alias("reading", "template")
-    ).withColumn("template", F.split(F.rtrim("template"), " ")).where(F.size("template") >= WINDOW)
-    at = F.posexplode(F.transform(F.sequence(F.lit(1), F.size("template") - WINDOW + 1), lambda i: F.struct(
-        F.xxhash64("reading", F.slice("template", i, WINDOW)).alias("hash"),
+    ).withColumn("template", F.split(F.rtrim("template"), " "))
+    words = words.withColumn("length", F.explode(lengths)).where(F.size("template") >= F.col("length"))
+    at = F.posexplode(F.transform(F.sequence(F.lit(1), F.size("template") - F.col("length") + 1), lambda i: F.struct(
+        F.xxhash64("reading", F.slice("template", i, F.col("length")), F.when(F.col("length") < WINDOW, F.slice("plain", i, F.col("length")))).alias("hash"),
         F.filter(
-            F.arrays_zip(F.slice("template", i, WINDOW).alias("kind"), F.slice("plain", i, WINDOW).alias("value")),
+            F.arrays_zip(F.slice("template", i, F.col("length")).alias("kind"), F.slice("plain", i, F.col("length")).alias("value")),
             lambda w: w["kind"].isin("NAME", "NUMBER", "UNIT"),
         )["value"].alias("values"),
     )))
@@ -87,20 +89,22 @@ def _size_checked(rows: DataFrame, name: str) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a question (item_id, text) that it holds: doc_id, item_id, windows.
 
-    Documents are cut into blocks of five template words, each looked up among all
-    five-word windows of the benchmark; only documents with a hit are compared in
-    detail. So a passage of nine words or more is always noticed. Questions under eight
-    words can't be told from chance and never match, nor do null or empty texts.
-    Repeated rows of either table give one pair.
+    Documents are cut into blocks of half a window, each looked up among all pieces of
+    that length of the benchmark; only documents with a hit are compared in detail. Every
+    window holds a whole block wherever it stands, so none is overlooked. A question
+    under eight words is found where all its words follow each other unchanged. Null
+    texts and those without words never match. Repeated rows of either table give one pair.
     """
     docs = docs.select(F.col("doc_id").alias("doc_id"), F.col("text").alias("text")).where("text is not null")
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
 
-    template = F.split(F.rtrim(_template(_plain_words(F.col("text")))), " ")
-    starts = F.when(F.size("words") >= BLOCK, F.sequence(F.lit(1), F.size("words") - BLOCK + 1))
-    block = lambda i: F.concat(F.array_join(F.slice("words", i, BLOCK), " "), F.lit(" "))
-    known = _block_hashes(items.select(template.alias("words")).select(F.explode(F.transform(starts, block)).alias("block"))).distinct()
-    blocks = F.regexp_extract_all(_template(_plain_words(F.col("text"))), F.lit(rf"\G(?:[^ ]++ ){{{BLOCK}}}"), 0)
+    template = _template(_plain_words(F.col("text")))
+    pieces = items.select(F.split(F.rtrim(template), " ").alias("words")).withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+    lengths = sorted({WINDOW} | {row["length"] for row in pieces.select("length").distinct().collect()})
+    half = F.ceil(F.col("length") / 2).cast("int")
+    piece = lambda i: F.concat(F.array_join(F.slice("words", i, half), " "), F.lit(" "))
+    known = _block_hashes(pieces.select(F.explode(F.transform(F.sequence(F.lit(1), F.size("words") - half + 1), piece)).alias("block"))).distinct()
+    blocks = F.concat(*(F.regexp_extract_all(template, F.lit(rf"\G(?:[^ ]++ ){{{size}}}"), 0) for size in sorted({(n + 1) // 2 for n in lengths})))
     candidates = (
         _block_hashes(docs.select("doc_id", F.explode(blocks).alias("block")))
         .join(_size_checked(known, "benchmark-blocks"), "hash", "left_semi")
@@ -109,11 +113,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Written too, or Spark would make templates of all documents again before it drops most of them.
     docs = _size_checked(docs.join(_size_checked(candidates, "leak-candidates"), "doc_id", "left_semi"), "candidate-texts")
 
-    questions = _windows(items, "item_id").drop("reading").select(
+    questions = _windows(items, "item_id", F.array(F.least(F.size("template"), F.lit(WINDOW)))).drop("reading").select(
         "item_id", F.col("position").alias("item_position"), "hash", F.col("values").alias("item_values")
     )
     sizes = questions.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
-    matches = _windows(docs, "doc_id").join(_size_checked(questions, "benchmark-windows"), "hash")
+    matches = _windows(docs, "doc_id", F.array(*map(F.lit, lengths))).join(_size_checked(questions, "benchmark-windows"), "hash")
     in_line = matches.groupBy("doc_id", "item_id", "reading", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.countDistinct("item_position").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"),

@@ -170,6 +170,17 @@ def test_leaks_survive_other_names_and_longer_numbers(spark):
     assert found == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)}
 
 
+def test_short_questions_are_found_wherever_they_stand(spark):
+    questions = {1: "which of these rivers reaches the northern sea", 2: "What is the capital of France?", 3: "add 2 and 3", 4: "Why?", 5: "...", 6: ""}
+    before = [" ".join(["filler"] * k) for k in range(8)]
+    docs = [(10 * item + k, f"{start} {questions[item]} and more") for item in (1, 2, 3) for k, start in enumerate(before)]
+    docs += [(90, "add 2 and 4"), (91, "What is the capital of Spain?"), (92, "and why not"), (93, "..."), (94, "")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(10 * item + k, item) for item in (1, 2, 3) for k in range(8)} | {(92, 4)}
+
+
 def test_classifier_on_held_out_rows(spark):
     junk = lambda k: " ".join(w.upper() + "!!" for w in prose(k, 60).split())
     docs = spark.createDataFrame([(k, junk(k) if k % 4 == 0 else prose(k, 60)) for k in range(300)] + [(999, None)], "doc_id long, text string")
