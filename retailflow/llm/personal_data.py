@@ -74,6 +74,18 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers; the pattern may take in words that follow one, so ends before them are tried too."""
+    at = 0
+    while found := _IBAN.search(text, at):
+        start, end = found.span()
+        while end > start and not (15 <= len(code := text[start:end].replace(" ", "")) <= 34 and mod97(code)):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        at = max(end, start + 1)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         yield from (("email", *span) for span in _emails(text))
@@ -89,9 +101,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(code := m[0].replace(" ", "")) <= 34 and mod97(code):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in _ibans(text))
     for m in _SSN.finditer(text):
         if m[0][:3] not in ("000", "666") and m[0][0] != "9" and m[0][4:6] != "00" and m[0][7:] != "0000":
             yield "ssn", *m.span()

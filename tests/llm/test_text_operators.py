@@ -132,6 +132,14 @@ def test_personal_data_spans():
     assert personal_data.find_spans("4111 1111 1111 1112") == []
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Public example account numbers.
+    spain, britain = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{spain} BIC X", f"{spain} BANK OF X", f"{spain} {britain} BIC", f"{spain.replace(' ', '')} BIC", f"AB12 CDEF {spain}"):
+        found = [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"]
+        assert found == [n for n in (spain, spain.replace(" ", ""), britain) if n in text]
+
+
 def test_emails_match_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     own = random.Random(5)
