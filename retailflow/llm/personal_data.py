@@ -25,7 +25,7 @@ CONTEXT = {
     "ssn": ("ssn", "social security"),
     "secret": ("token", "secret", "password", "passwd", "api_key", "apikey", "api key", "credential"),
 }
-#: Score of a valid span without context, and what a context word within CONTEXT_CHARS before it adds.
+#: Score of a valid span without context, and what a context word within CONTEXT_CHARS before or after it adds.
 SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "ssn": 0.3, "secret": 0.2}
 CONTEXT_GAIN, CONTEXT_CHARS, LEAST_SCORE = 0.4, 40, 0.5
 
@@ -37,7 +37,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,200}+(?![A-Za-z0-9_+/=-])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+")
+# The name that a secret is assigned to, as in `api_key=...`.
+_KEY_NAME = re.compile(r"[A-Za-z_-][A-Za-z0-9_-]*+=++(?=[A-Za-z0-9_+/=-]{20})")
 _DIGIT = re.compile(r"[0-9]")
 
 
@@ -86,7 +88,25 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
         at = max(end, start + 1)
 
 
-def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
+def _secrets(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start and end of possible secrets, and where the key name or the dotted parts before each begin."""
+    first = last = -1
+    for m in _SECRET.finditer(text):
+        if last < 0 or m.start() != last + 1 or text[last] != ".":
+            first = m.start()
+        last = m.end()
+        if _DIGIT.search(m[0]) and re.search("[A-Za-z]", m[0]):
+            name = _KEY_NAME.match(text, m.start(), m.end())
+            yield name.end() if name else m.start(), m.end(), first
+
+
+def _near(text: str, start: int, end: int, first: int) -> str:
+    """What stands around a span and, if it is the end of something longer, around the beginning of that."""
+    ahead = text[max(0, first - CONTEXT_CHARS) : min(start, first + CONTEXT_CHARS)]
+    return "\n".join((ahead, text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS])).lower()
+
+
+def _proposed(text: str) -> Iterator[tuple[str, int, int] | tuple[str, int, int, int]]:
     if "@" in text:
         yield from (("email", *span) for span in _emails(text))
     if not _DIGIT.search(text):
@@ -105,16 +125,14 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _SSN.finditer(text):
         if m[0][:3] not in ("000", "666") and m[0][0] != "9" and m[0][4:6] != "00" and m[0][7:] != "0000":
             yield "ssn", *m.span()
-    for m in _SECRET.finditer(text):
-        if _DIGIT.search(m[0]) and re.search("[A-Za-z]", m[0]):
-            yield "secret", *m.span()
+    yield from (("secret", *found) for found in _secrets(text))
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of all personal data, by start, then kind; offsets in code points, end exclusive."""
     spans = []
-    for kind, start, end in _proposed(text):
-        near = text[max(0, start - CONTEXT_CHARS) : start].lower()
+    for kind, start, end, *first in _proposed(text):
+        near = _near(text, start, end, *first or [start])
         score = min(1.0, SCORE[kind] + CONTEXT_GAIN * any(word in near for word in CONTEXT[kind]))
         if score >= LEAST_SCORE:
             spans.append((kind, start, end, round(score, 2)))

@@ -140,6 +140,17 @@ def test_account_numbers_end_before_the_next_word():
         assert found == [n for n in (spain, spain.replace(" ", ""), britain) if n in text]
 
 
+def test_secrets_after_a_key_name_and_long_ones():
+    # Invented credentials.
+    value = "q7Zt0Lm4Xw9Rb2Kc8Vn1Ys5"
+    secrets = lambda text: [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "secret"]
+    for text in (f"api_key={value}", f"x --password={value} y", f"AWS_SECRET_ACCESS_KEY={value}==", f'token = "{value}"', f"{value} is the token"):
+        assert secrets(text) == [value + "==" * ("==" in text)]
+    assert secrets(f"token {value * 20}") == [value * 20]
+    assert secrets(f"token={value}.{value * 3}.{value * 20}") == [value, value * 3, value * 20]
+    assert secrets(f"build={value}") == []
+
+
 def test_emails_match_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     own = random.Random(5)
