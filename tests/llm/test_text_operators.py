@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from retailflow.llm import (
     decontaminate,
     line_dedup,
@@ -75,6 +76,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {k: (len(s), component[k]) for k, s in enumerate(sets)}
 
 
+def test_one_copy_stays_of_rows_with_equal_or_no_ids(spark):
+    a, b, c, d = (prose(k) for k in range(20, 24))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (None, edited(c, [5])), (3, d), (3, prose(24)), (4, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(t for _, t in got if t not in (c, edited(c, [5]))) == sorted([a, b, d, prose(24)])
+    assert len(got) == 5 and {(1, a), (2, b), (4, d), (3, prose(24))} < set(got)
+
+
 def test_removed_passages_match_brute_force(docs):
     seen, want = set(), {}
     for k, text in enumerate(TEXTS):
