@@ -20,6 +20,8 @@ ARCHIVE_BYTES = 1 << 32
 RANGE_BYTES = 1 << 20
 FAN_OUT = 16
 PAGES_PER_ARCHIVE = 2_000
+#: Places for each record that has none, so that about a thousand of them share a lowest range.
+ROOM = 1 << 10
 
 
 def records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -71,6 +73,11 @@ def _digests(replica: DataFrame, name: str) -> DataFrame:
     return replica.sparkSession.read.parquet(folder)
 
 
+def _spread(digests: DataFrame, room: int) -> DataFrame:
+    """The same digests; those without a place get one of `room` places below zero, the same for the same digest."""
+    return digests.withColumn("place", F.coalesce("place", -1 - F.pmod(F.xxhash64("digest"), F.lit(room))))
+
+
 def _parents(children: DataFrame, width: int) -> DataFrame:
     """One digest for each range of `width` places, over the ordered digests in it."""
     ordered = F.sort_array(F.collect_list(F.struct("place", "digest")))
@@ -83,12 +90,15 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Where two replicas (place, record) differ: archive, offset, status, left_digest, right_digest.
 
     Status is `changed`, `missing left` or `missing right`. Records without a place are
-    compared as a range of their own, so a record with a damaged header shows up twice:
+    compared by their content, so a record with a damaged header shows up twice:
     as missing at its place, and without a place. Records repeated in the same way in both are equal. Two empty replicas are equal.
     """
-    levels = [(_digests(left, "left-digests"), _digests(right, "right-digests"))]
+    sides = _digests(left, "left-digests"), _digests(right, "right-digests")
     widths, width = [], RANGE_BYTES
-    top = max((side.agg(F.max("place")).first()[0] or 0) for side in levels[0])
+    last, without = zip(*(side.agg(F.max("place"), F.count_if(F.col("place").isNull())).first() for side in sides))
+    room = ROOM * max(1, *without)
+    top = max(room, *(place or 0 for place in last))
+    levels = [tuple(_spread(side, room) for side in sides)]
     while True:
         levels.append(tuple(_parents(side, width).checkpoint() for side in levels[-1]))
         widths.append(width)
@@ -105,7 +115,7 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
             sides.append(side.select(F.col("place").alias(f"{name}_place"), F.col("digest").alias(f"{name}_digest")))
         same = F.col("left_place").eqNullSafe(F.col("right_place"))
         if level == 0:  # records without a place are only equal to one with the same content
-            same &= F.col("left_place").isNotNull() | (F.col("left_digest") == F.col("right_digest"))
+            same &= (F.col("left_place") >= 0) | (F.col("left_digest") == F.col("right_digest"))
         both = sides[0].join(sides[1], same, "full").where(~F.col("left_digest").eqNullSafe(F.col("right_digest")))
         return both.select(F.coalesce("left_place", "right_place").alias("place"), "left_digest", "right_digest")
 
@@ -113,7 +123,7 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     for level in reversed(range(len(levels))):
         found = differing(level, found).checkpoint()
     status = F.when(F.col("left_digest").isNull(), "missing left").when(F.col("right_digest").isNull(), "missing right").otherwise("changed")
-    return found.select(
+    return found.withColumn("place", F.when(F.col("place") >= 0, F.col("place"))).select(
         F.floor(F.col("place") / ARCHIVE_BYTES).alias("archive"), (F.col("place") % ARCHIVE_BYTES).alias("offset"),
         status.alias("status"), "left_digest", "right_digest",
     )

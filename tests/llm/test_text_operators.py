@@ -233,6 +233,15 @@ def test_archives_round_trip_and_audit(spark, scratch):
     assert found == {(first, "missing right"), (second, "changed")}
 
 
+def test_records_without_a_place_are_spread_over_ranges(spark):
+    left = spark.range(20_000).select(F.lit(None).cast("long").alias("place"), F.col("id").cast("string").alias("record"))
+    digests = left.select("place", F.sha2(F.col("record").cast("binary"), 256).alias("digest"))
+    ranges = warc._parents(warc._spread(digests, 20_000 * warc.ROOM), warc.RANGE_BYTES)
+    assert 15 <= ranges.count() <= 25
+    found = warc.audit(left, left.where("record != '7'").union(spark.createDataFrame([(None, "new")], left.schema))).collect()
+    assert sorted((r["archive"], r["offset"], r["status"]) for r in found) == [(None, None, "missing left"), (None, None, "missing right")]
+
+
 def test_empty_tables(nothing, spark):
     items = spark.createDataFrame([], "item_id long, text string")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
