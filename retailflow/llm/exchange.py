@@ -1,10 +1,11 @@
 """Ask, for each of billions of hashed items in documents, what the whole corpus knows about it.
 
 Documents are dealt into chunks of bounded size. Each chunk packs the hashes of its
-items by bucket and sends one row of binary data to each bucket; the bucket answers
-with one value for each hash, in the same order. That moves a few bytes per item
-instead of a row. A chunk finds its items again by computing them anew from its texts,
-which one shuffle serves to all steps of a query.
+distinct items by bucket and sends one row of binary data to each bucket that has any; the
+bucket answers with one value for each hash, in the same order. That moves a few bytes per
+item instead of a row, there are never more rows than items, and an item that all
+documents share reaches its bucket once from each chunk. A chunk finds its items again by
+computing them anew from its texts, which one shuffle serves to all steps of a query.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def in_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(LEAST_GROUPS, size // CHUNK_BYTES)
-    chunked = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"), "doc_id", "text")
+    chunked = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("long").alias("chunk"), "doc_id", "text")
     return chunked, max(LEAST_GROUPS, size // BUCKET_BYTES)
 
 
@@ -41,40 +42,62 @@ def parts(chunk: pa.Table) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
             yield part.column("doc_id"), part
 
 
-def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts hashes by bucket and keeps them in turn within one, and where each bucket starts."""
-    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+class Items:
+    """The distinct hashes of a chunk, and the parts of them that belong to each bucket.
 
+    `place` says for each hash given which of the distinct ones it is, `counts` how often
+    each occurs.
+    """
 
-def answers(replies: pa.Table, hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The bytes with which the buckets answered, one for each of the chunk's hashes."""
-    order, starts = by_bucket(hashes, buckets)
-    out = np.zeros(len(hashes), np.uint8)
-    for bucket, reply in zip(replies.column("bucket").to_pylist(), replies.column("reply").to_pylist()):
-        out[order[starts[bucket] : starts[bucket + 1]]] = np.frombuffer(reply, np.uint8)
-    return out
+    def __init__(self, hashes: np.ndarray, buckets: int) -> None:
+        self.hashes, self.place, self.counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        # The upper half picks the bucket, in the order of the hashes; within a bucket the lower half tells them apart.
+        bucket = ((self.hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        self.begin = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+        self.buckets = bucket[self.begin].astype(np.int64)
+
+    def low(self) -> np.ndarray:
+        return (self.hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+    def requests(self, chunk: pa.Table, note: np.ndarray | None = None, **columns: np.ndarray) -> pa.Table:
+        """A row for each bucket with its part of the columns, which have a value for each distinct hash.
+
+        A note comes back to the chunk unchanged, as the reply of a bucket below zero.
+        """
+        number = chunk.column("chunk")[0].as_py()
+        ends = np.append(self.begin[1:], len(self.hashes))
+        cut = lambda values: [values[a:b].tobytes() for a, b in zip(self.begin, ends)]
+        rows = {"bucket": self.buckets.tolist()} | {name: cut(values) for name, values in columns.items()}
+        if note is not None:  # in the last column
+            extra = {"bucket": -1 - number, list(columns)[-1]: note.tobytes()}
+            rows = {name: [extra.get(name, b""), *values] for name, values in rows.items()}
+        types = {"bucket": pa.int64()}
+        return pa.table({"chunk": pa.array([number] * len(rows["bucket"]), pa.int64())} | {n: pa.array(v, types.get(n, pa.binary())) for n, v in rows.items()})
+
+    def answers(self, replies: pa.Table) -> np.ndarray:
+        """The bytes with which the buckets answered, one for each hash given."""
+        out = np.zeros(len(self.hashes), np.uint8)
+        for bucket, reply in zip(replies.column("bucket").to_pylist(), replies.column("reply").to_pylist()):
+            if bucket >= 0:
+                start = self.begin[np.searchsorted(self.buckets, bucket)]
+                out[start : start + len(reply)] = np.frombuffer(reply, np.uint8)
+        return out[self.place]
+
+
+def requests_schema(*columns: str) -> str:
+    return ", ".join(["chunk long", "bucket long", *(f"{name} binary" for name in columns)])
 
 
 def ask(requests: DataFrame, answer: Callable[[list[dict]], list[np.ndarray]]) -> DataFrame:
-    """Bring requests (bucket, chunk and any binary columns) to their buckets.
+    """Bring requests (chunk, bucket and binary columns) to their buckets.
 
     `answer` gets all rows of a bucket and returns an array for each. The result has a
     row (chunk, bucket, reply) for each request.
     """
 
     def reply(bucket: pa.Table) -> pa.Table:
-        out = [a.tobytes() for a in answer(bucket.to_pylist())]
+        rows = bucket.to_pylist()
+        out = [list(row.values())[-1] for row in rows] if rows[0]["bucket"] < 0 else [a.tobytes() for a in answer(rows)]
         return pa.table({"chunk": bucket.column("chunk"), "bucket": bucket.column("bucket"), "reply": pa.array(out, pa.binary())})
 
-    return requests.groupBy("bucket").applyInArrow(reply, "chunk int, bucket int, reply binary")
-
-
-def requests(chunk: pa.Table, starts: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """A row for each bucket with its part of each column; the columns are in the order of `by_bucket`."""
-    size = len(starts) - 1
-    cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
-    number = chunk.column("chunk")[0].as_py()
-    head = {"bucket": pa.array(range(size), pa.int32()), "chunk": pa.array([number] * size, pa.int32())}
-    return pa.table(head | {name: cut(values) for name, values in columns.items()})
+    return requests.groupBy("bucket").applyInArrow(reply, "chunk long, bucket long, reply binary")

@@ -21,8 +21,6 @@ from retailflow.llm import exchange, texts
 PASSAGE_WORDS = 50
 ANCHOR_WORDS = PASSAGE_WORDS // 2
 
-_LOW = np.uint64(0xFFFFFFFF)
-
 
 class _Chunk:
     """The words of a chunk's documents, numbered through, and their windows."""
@@ -51,18 +49,24 @@ class _Chunk:
         """Start and hash of the windows of full length that hold a hit."""
         at, hashes, _ = self.anchors()
         hits = np.zeros(len(self.hashes) + 1, np.int64)
-        hits[at + 1] = exchange.answers(replies, hashes, buckets)
+        hits[at + 1] = exchange.Items(hashes, buckets).answers(replies)
         before = np.cumsum(hits)
         starts, hashes = texts.windows(self.hashes, self.first, PASSAGE_WORDS)
         near = before[starts + PASSAGE_WORDS - ANCHOR_WORDS + 1] > before[starts]
         return starts[near], hashes[near]
 
 
+#: What a chunk tells of a window: that an anchor equals it, and that it occurs more than once.
+_ANCHOR, _REPEATED = 1, 2
+
+
 def _probe(buckets: int):
     def probe(chunk: pa.Table) -> pa.Table:
         _, hashes, anchor = _Chunk(chunk).anchors()
-        order, starts = exchange.by_bucket(hashes, buckets)
-        return exchange.requests(chunk, starts, hashes=(hashes[order] & _LOW).astype(np.uint32), anchors=anchor[order])
+        items = exchange.Items(hashes, buckets)
+        marks = np.where(items.counts > 1, _REPEATED, 0).astype(np.uint8)
+        marks[items.place[anchor]] |= _ANCHOR
+        return items.requests(chunk, hashes=items.low(), marks=marks)
 
     return probe
 
@@ -70,44 +74,58 @@ def _probe(buckets: int):
 def _hits(rows: list[dict]) -> list[np.ndarray]:
     """Which windows equal an anchor other than themselves."""
     each = [np.frombuffer(row["hashes"], np.uint32) for row in rows]
-    anchor = np.concatenate([np.frombuffer(row["anchors"], bool) for row in rows])
+    marks = np.concatenate([np.frombuffer(row["marks"], np.uint8) for row in rows])
     _, inverse, counts = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
-    anchored = np.zeros(len(counts), bool)
-    anchored[inverse[anchor]] = True
-    return np.split((anchored & (counts > 1))[inverse].view(np.uint8), np.cumsum([len(e) for e in each])[:-1])
+    anchored, repeated = np.zeros(len(counts), bool), counts > 1
+    anchored[inverse[marks & _ANCHOR > 0]] = True
+    repeated[inverse[marks & _REPEATED > 0]] = True
+    return np.split((anchored & repeated)[inverse].view(np.uint8), np.cumsum([len(e) for e in each])[:-1])
 
 
 def _extend(buckets: int):
+    """Ask for each passage whether another chunk has it in a document before the first that has it here."""
+
     def extend(docs: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = _Chunk(docs)
         at, hashes = chunk.passages(replies, buckets)
         ids = np.concatenate([i.fill_null(np.iinfo(np.int64).max).to_numpy() for i in chunk.ids])
-        order, starts = exchange.by_bucket(hashes, buckets)
+        items = exchange.Items(hashes, buckets)
         holder = np.repeat(ids, chunk.sizes)[at]
-        return exchange.requests(docs, starts, hashes=hashes[order], holders=holder[order], at=at[order].astype(np.uint32))
+        first = np.full(len(items.hashes), np.iinfo(np.int64).max)
+        np.minimum.at(first, items.place, holder)
+        # The chunk keeps where its passages start, and which it can tell to be repeats by itself.
+        place = np.where(holder > first[items.place], -1, items.place)
+        return items.requests(docs, note=np.stack((at, place)).astype(np.int32), hashes=items.hashes, first=first)
 
     return extend
 
 
-def _repeats(rows: list[dict]) -> list[np.ndarray]:
-    """Where the windows start that also start in a document with a smaller id."""
-    column = lambda name, kind: [np.frombuffer(row[name], kind) for row in rows]
-    at = column("at", np.uint32)
-    _, inverse = np.unique(np.concatenate(column("hashes", np.uint64)), return_inverse=True)
-    holders = np.concatenate(column("holders", np.int64))
+def _earlier(rows: list[dict]) -> list[np.ndarray]:
+    """Which passages a document of another chunk has that comes before the first one here."""
+    each = [np.frombuffer(row["first"], np.int64) for row in rows]
+    first = np.concatenate(each)
+    _, inverse = np.unique(np.concatenate([np.frombuffer(row["hashes"], np.uint64) for row in rows]), return_inverse=True)
     smallest = np.full(inverse.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, inverse, holders)
-    repeated = np.split(holders > smallest[inverse], np.cumsum([len(a) for a in at])[:-1])
-    return [a[r] for a, r in zip(at, repeated)]
+    np.minimum.at(smallest, inverse, first)
+    return np.split((first > smallest[inverse]).view(np.uint8), np.cumsum([len(e) for e in each])[:-1])
+
+
+def _repeats(replies: pa.Table) -> np.ndarray:
+    """Where the passages of a chunk start that also start in a document with a smaller id."""
+    rows = sorted(zip(replies.column("bucket").to_pylist(), replies.column("reply").to_pylist()))
+    if not rows:
+        return np.zeros(0, np.int64)
+    at, place = np.frombuffer(rows[0][1], np.int32).reshape(2, -1)
+    earlier = np.frombuffer(b"".join(reply for _, reply in rows[1:]) + b"\1", bool)  # the last one stands for place -1
+    return at[earlier[place]].astype(np.int64)
 
 
 def _remove(docs: pa.Table, replies: pa.Table) -> pa.Table:
     chunk = _Chunk(docs)
     edges = np.zeros(len(chunk.hashes) + 1, np.int64)
-    for reply in replies.column("reply").to_pylist():
-        at = np.frombuffer(reply, np.uint32).astype(np.int64)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + PASSAGE_WORDS, -1)
+    at = _repeats(replies)
+    edges[at] += 1  # no passage starts twice at one place
+    edges[at + PASSAGE_WORDS] -= 1
     keep = np.cumsum(edges[:-1]) == 0
     kept_before = np.concatenate(([0], np.cumsum(keep)))
     n_kept = kept_before[chunk.first[1:]] - kept_before[chunk.first[:-1]]
@@ -136,10 +154,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     chunks, buckets = exchange.in_chunks(docs)
     by_chunk = chunks.groupBy("chunk")
-    probes = by_chunk.applyInArrow(_probe(buckets), "bucket int, chunk int, hashes binary, anchors binary")
+    probes = by_chunk.applyInArrow(_probe(buckets), exchange.requests_schema("hashes", "marks"))
     hits = exchange.ask(probes, _hits).groupBy("chunk")
-    passages = by_chunk.cogroup(hits).applyInArrow(_extend(buckets), "bucket int, chunk int, hashes binary, holders binary, at binary")
-    repeats = exchange.ask(passages, _repeats).groupBy("chunk")
+    passages = by_chunk.cogroup(hits).applyInArrow(_extend(buckets), exchange.requests_schema("hashes", "first"))
+    repeats = exchange.ask(passages, _earlier).groupBy("chunk")
     return by_chunk.cogroup(repeats).applyInArrow(_remove, "doc_id long, n_words long, n_removed long, kept string")
 
 

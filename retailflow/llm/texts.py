@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 #: Encoded text handled at once inside a task; one longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
+#: Values hashed in one turn. Workers keep the powers for a turn, so they must stay few.
+TURN = 1 << 18
+#: Room for the last word or window of a turn.
+PASSAGE = 1 << 12
 
 _U = np.uint64
 _SEED = 20_240_229
@@ -76,17 +80,20 @@ def _spaces() -> np.ndarray:
 _powers_of: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
+def _steps(factor: int, n: int) -> np.ndarray:
+    steps = np.full(n, factor & (2**64 - 1), _U)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i < n."""
-    if base not in _powers_of or len(_powers_of[base][0]) < n:
-        size = 1 << max(16, int(n).bit_length())
-        both = []
-        for factor in (base, pow(base, -1, 2**64)):
-            steps = np.full(size, factor & (2**64 - 1), _U)
-            steps[0] = 1
-            both.append(np.multiply.accumulate(steps))
-        _powers_of[base] = tuple(both)
-    up, down = _powers_of[base]
+    """base**i and base**-i modulo 2**64 for i < n; those for one very long word are not kept."""
+    up, down = _powers_of.get(base, (_steps(base, 0),) * 2)
+    if len(up) < n:
+        size = max(n, TURN + PASSAGE)
+        up, down = _steps(base, size), _steps(pow(base, -1, 2**64), size)
+        if size == TURN + PASSAGE:
+            _powers_of[base] = up, down
     return up[:n], down[:n]
 
 
@@ -122,7 +129,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = False) -> tu
     letters = _letters(fold)
     at = 0
     while at < len(starts):  # long texts in turns, each of whole words
-        upto = max(at + 1, int(np.searchsorted(starts, starts[at] + SLICE_BYTES)))
+        upto = max(at + 1, int(np.searchsorted(starts, starts[at] + TURN)))
         low, high = starts[at], ends[upto - 1]
         hashes[at:upto] = _sums(letters[data[low:high]], _BASE, starts[at:upto] - low, ends[at:upto] - low)
         at = upto
@@ -142,7 +149,7 @@ def windows(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndar
     out = np.empty(len(starts), _U)
     at = 0
     while at < len(starts):
-        upto = min(len(starts), at + (SLICE_BYTES >> 1))
+        upto = min(len(starts), at + int(np.searchsorted(starts[at : at + TURN], starts[at] + TURN)))
         low, high = starts[at], starts[upto - 1] + length
         out[at:upto] = _sums(hashes[low:high], _WINDOW_BASE, starts[at:upto] - low, starts[at:upto] + length - low)
         at = upto

@@ -23,8 +23,11 @@ from tokenizers import Tokenizer
 
 from retailflow.llm import texts
 
-#: Pieces of text whose encodings a worker keeps for later slices.
-KEPT_PIECES = 500_000
+#: What a worker may keep for later slices and tasks: bytes of encoded pieces, in each of two generations, and
+#: numbers of states, fitting pairs and merges.
+KEPT_BYTES, KEPT_STEPS = 60 << 20, 200_000
+#: What Python needs for an entry besides its text and ids.
+ENTRY_BYTES = 140
 
 #: Texts of only these characters are lower-cased and split here, with the tokenizer's own pattern.
 #: Unicode versions agree on them, and they don't change in normalisation. Others go through the library.
@@ -59,10 +62,15 @@ class WordBpe:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.to_symbols = _byte_symbols()
         self.to_bytes = {s: b for b, s in self.to_symbols.items()}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.known_bytes = 0
+        self._forget_steps()
+
+    def _forget_steps(self) -> None:
         self.made: dict[str, tuple[int, str, str]] = {}
         self.fitting: dict[tuple[str, str], bool] = {}
         self.states: dict[str, tuple[str, list[str]]] = {}
-        self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge the symbols of a short piece pair by pair, lowest rank and leftmost first."""
@@ -122,6 +130,9 @@ class WordBpe:
         last, state = [""], [""]
         before, out = "", {}
         for symbols, word in spelled:
+            if len(states) + len(fitting) + len(self.made) > KEPT_STEPS:
+                self._forget_steps()
+                fitting, states = self.fitting, self.states
             size = len(symbols)
             shared, most = 0, min(len(last), size) - 1
             while shared < most and symbols[shared] == before[shared]:
@@ -164,20 +175,27 @@ class WordBpe:
         return [piece.translate(self.to_bytes).encode("latin-1").decode() for piece, _ in pieces]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces that are not known yet."""
-        words = {p: [p] if p in self.special else self.pattern.findall(p) for p in pieces}
+        """Have the encodings of all these pieces in `known`.
+
+        Once `known` is full it becomes the older generation, and the one before is
+        dropped. Pieces still in use move on from there, so frequent ones are never lost.
+        """
+        if self.known_bytes > KEPT_BYTES:
+            self.known, self.older, self.known_bytes = {}, self.known, 0
+        new = pieces.difference(self.known)
+        learnt = {p: self.older[p] for p in new.intersection(self.older)}
+        words = {p: [p] if p in self.special else self.pattern.findall(p) for p in new.difference(learnt)}
         ids = self.encode_words(set().union(*words.values()).difference(self.special))
         ids.update((t, [i]) for t, i in self.special.items())
         packed = {w: b"".join([self.packed[i] for i in own]) for w, own in ids.items()}
-        self.known.update((p, b"".join([packed[w] for w in own])) for p, own in words.items())
+        learnt.update((p, b"".join([packed[w] for w in own])) for p, own in words.items())
+        self.known.update(learnt)
+        self.known_bytes += ENTRY_BYTES * len(learnt) + sum(map(len, learnt)) + sum(map(len, learnt.values()))
 
     def encode(self, rows: list[str]) -> list[bytes]:
         """The token ids of each text, as little-endian 32-bit integers."""
         split = [self.split(text) for text in rows]
-        pieces = set().union(*split)
-        if len(self.known) > KEPT_PIECES:
-            self.known = {p: self.known[p] for p in pieces if p in self.known}
-        self._learn(pieces.difference(self.known))
+        self._learn(set().union(*split))
         known = self.known
         return [b"".join([known[p] for p in own]) for own in split]
 
