@@ -20,7 +20,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that a large share of a source's documents have; all documents stay."""
-    cut = line_dedup.drop_boilerplate(docs, site="source")
+    cut = line_dedup.drop_boilerplate(docs, site="source", count=None)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -30,13 +30,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without an id, or with one that other rows have too, are told apart by their
     content. They are kept only if their group has no document with an id of its own.
     """
-    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("unclear"), F.lit(True).alias("shared"))
+    unclear = docs.groupBy(F.col("doc_id").alias("unclear")).count().where("count > 1 or unclear is null").select("unclear", F.lit(True).alias("shared"))
     if unclear.isEmpty():
         copies = ngram_join.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
         return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    content = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)  # above usual ids
-    rows = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear")), "left")
-    rows = rows.select(F.when(F.col("shared"), content).otherwise(F.col("doc_id")).alias("key"), "shared", F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # one value, so its columns can have any names
+    content = F.xxhash64("row.doc_id", "row.text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)  # above usual ids
+    rows = rows.join(unclear, F.col("row.doc_id").eqNullSafe(F.col("unclear")), "left")
+    rows = rows.select(F.when(F.col("shared"), content).otherwise(F.col("row.doc_id")).alias("key"), "shared", "row")
     copies = ngram_join.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).where("doc_id != component_id")
     kept = rows.join(copies.select(F.col("doc_id").alias("key")).distinct().checkpoint(), "key", "left_anti")
     repeated = kept.where("shared").groupBy("key").agg(F.min("row").alias("row"))

@@ -5,7 +5,8 @@ at the start of a sentence doesn't tell a name from another word, so texts are c
 in two readings, one for either case.
 Windows of template words are joined by hash. A hit counts only if the values in the
 placeholders correspond: one value of the question always became the same value of
-the document. DataFrame functions only.
+the document. Where most words of a window are placeholders its wording says little, so
+there the values must be equal. DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import texts
-from retailflow.session import work_folder
+from retailflow.llm.ordering import stored
 
 #: Words in the windows that are compared; a shorter question is one window.
 WINDOW = 8
@@ -55,7 +56,7 @@ def _readings(template: Column) -> tuple[Column, Column]:
 def _windows(rows: DataFrame, key: str, lengths: Column) -> DataFrame:
     """Windows of the given lengths of each text in both readings: key, reading, position, hash, and the values in its placeholders.
 
-    The hash is that of the template, and for windows shorter than WINDOW also of the words themselves.
+    The hash is that of the template, and of the words themselves too if placeholders are more than half of it.
     """
     as_words, as_names = _readings(F.col("template"))
     words = rows.select(key, _plain_words(F.col("text")).alias("plain")).where("plain != ' '").select(key, "plain", _template(F.col("plain")).alias("template"))
@@ -63,12 +64,12 @@ def _windows(rows: DataFrame, key: str, lengths: Column) -> DataFrame:
         key, F.split(F.rtrim(F.translate("plain", "=^", "")), " ").alias("plain"), F.posexplode(F.array(as_words, as_names)).alias("reading", "template")
     ).withColumn("template", F.split(F.rtrim("template"), " "))
     words = words.withColumn("length", F.explode(lengths)).where(F.size("template") >= F.col("length"))
-    at = F.posexplode(F.transform(F.sequence(F.lit(1), F.size("template") - F.col("length") + 1), lambda i: F.struct(
-        F.xxhash64("reading", F.slice("template", i, F.col("length")), F.when(F.col("length") < WINDOW, F.slice("plain", i, F.col("length")))).alias("hash"),
-        F.filter(
-            F.arrays_zip(F.slice("template", i, F.col("length")).alias("kind"), F.slice("plain", i, F.col("length")).alias("value")),
-            lambda w: w["kind"].isin("NAME", "NUMBER", "UNIT"),
-        )["value"].alias("values"),
+    pieces = F.transform(F.sequence(F.lit(1), F.size("template") - F.col("length") + 1), lambda i: F.arrays_zip(
+        F.slice("template", i, F.col("length")).alias("kind"), F.slice("plain", i, F.col("length")).alias("value")
+    ))
+    pieces = F.transform(pieces, lambda w: F.struct(w.alias("words"), F.filter(w, lambda x: x["kind"].isin("NAME", "NUMBER", "UNIT"))["value"].alias("values")))
+    at = F.posexplode(F.transform(pieces, lambda w: F.struct(
+        F.xxhash64("reading", w["words"]["kind"], F.when(2 * F.size(w["values"]) > F.col("length"), w["words"]["value"])).alias("hash"), w["values"].alias("values")
     )))
     return words.select(key, "reading", at.alias("position", "window")).select(key, "reading", "position", "window.hash", "window.values")
 
@@ -79,20 +80,13 @@ def _block_hashes(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("block", F.explode(readings)).withColumn("hash", F.xxhash64("block")).drop("block")
 
 
-def _size_checked(rows: DataFrame, name: str) -> DataFrame:
-    """The rows from a file in the shared checkpoint folder, so Spark knows their size before it picks a join."""
-    folder = work_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a question (item_id, text) that it holds: doc_id, item_id, windows.
 
     Documents are cut into blocks of half a window, each looked up among all pieces of
     that length of the benchmark; only documents with a hit are compared in detail. Every
     window holds a whole block wherever it stands, so none is overlooked. A question
-    under eight words is found where all its words follow each other unchanged. Null
+    under eight words is one window and is found where all of it matches. Null
     texts and those without words never match. Repeated rows of either table give one pair.
     """
     docs = docs.select(F.col("doc_id").alias("doc_id"), F.col("text").alias("text")).where("text is not null")
@@ -107,17 +101,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks = F.concat(*(F.regexp_extract_all(template, F.lit(rf"\G(?:[^ ]++ ){{{size}}}"), 0) for size in sorted({(n + 1) // 2 for n in lengths})))
     candidates = (
         _block_hashes(docs.select("doc_id", F.explode(blocks).alias("block")))
-        .join(_size_checked(known, "benchmark-blocks"), "hash", "left_semi")
+        .join(stored(known, "benchmark-blocks"), "hash", "left_semi")
         .select("doc_id").distinct()
     )
     # Written too, or Spark would make templates of all documents again before it drops most of them.
-    docs = _size_checked(docs.join(_size_checked(candidates, "leak-candidates"), "doc_id", "left_semi"), "candidate-texts")
+    docs = stored(docs.join(stored(candidates, "leak-candidates"), "doc_id", "left_semi"), "candidate-texts")
 
     questions = _windows(items, "item_id", F.array(F.least(F.size("template"), F.lit(WINDOW)))).drop("reading").select(
         "item_id", F.col("position").alias("item_position"), "hash", F.col("values").alias("item_values")
     )
     sizes = questions.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
-    matches = _windows(docs, "doc_id", F.array(*map(F.lit, lengths))).join(_size_checked(questions, "benchmark-windows"), "hash")
+    matches = _windows(docs, "doc_id", F.array(*map(F.lit, lengths))).join(stored(questions, "benchmark-windows"), "hash")
     in_line = matches.groupBy("doc_id", "item_id", "reading", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.countDistinct("item_position").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import texts
-from retailflow.session import work_folder
+from retailflow.llm.ordering import stored
 
 #: A line is boilerplate if more than this share of the site's pages has it ...
 BOILERPLATE_RATIO = 0.1
@@ -42,29 +42,30 @@ def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, least_
 
 
 def drop_boilerplate(
-    pages: DataFrame, site: str = "site", text: str = "text", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
+    pages: DataFrame, site: str = "site", text: str = "text", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES,
+    count: str | None = "lines_removed",
 ) -> DataFrame:
-    """`pages` with the boilerplate lines cut from the column `text`, and their number in `lines_removed`.
+    """`pages` with the boilerplate lines cut from the column `text`, and their number in a new column `count`, if named.
 
-    All rows and all other columns stay. A null text stays null and removes nothing, an
+    All rows and all other columns stay; `count` must not be one of them. A null text stays null and removes nothing, an
     empty one stays empty; pages of a null site form a site of their own. Repeated rows
     count as separate pages. The boilerplate keys are written to the shared checkpoint
     folder first: Spark then knows their size, broadcasts them if they are small, and
     else joins by site, splitting large ones.
     """
-    spark = pages.sparkSession
-    folder = work_folder(spark, "boilerplate")
-    boilerplate_lines(pages.select(F.col(site).alias("site"), F.col(text).alias("text")), ratio, least_pages).write.parquet(folder)
-    found = spark.read.parquet(folder).select(F.col("site").alias("__site"), F.col("boilerplate").alias("__boilerplate"))
-    lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("__boilerplate", _line_key(line)), F.lit(False)))
-    return (
-        pages.join(found, F.col(site).eqNullSafe(F.col("__site")), "left")
-        .withColumn("__kept", F.when(F.col("__boilerplate").isNotNull(), kept))
-        .withColumn("lines_removed", F.coalesce(F.size(lines) - F.size("__kept"), F.lit(0)))
-        .withColumn(text, F.when(F.col("lines_removed") > 0, F.array_join("__kept", "\n")).otherwise(F.col(text)))
-        .drop("__site", "__boilerplate", "__kept")
-    )
+    if count in pages.columns:
+        raise ValueError(f"there is a column {count} already; name another for the number of removed lines")
+    found = stored(boilerplate_lines(pages.select(F.col(site).alias("site"), F.col(text).alias("text")), ratio, least_pages), "boilerplate")
+    # The row is kept as one value, so its columns can have any names.
+    rows = pages.select(F.struct(*pages.columns).alias("row")).join(found, F.col("row")[site].eqNullSafe(F.col("site")), "left")
+    old = F.col("row")[text]
+    lines = F.split(old, "\n")
+    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("boilerplate", _line_key(line)), F.lit(False)))
+    rows = rows.select("row", F.when(F.col("boilerplate").isNotNull(), kept).alias("kept"))
+    rows = rows.select("row", "kept", F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("removed"))
+    new = F.when(F.col("removed") > 0, F.array_join("kept", "\n")).otherwise(old)
+    columns = [(new if name == text else F.col("row")[name]).alias(name) for name in pages.columns]
+    return rows.select(*columns, *([F.col("removed").alias(count)] if count else []))
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,43 +61,56 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     return sources.select("source", "source_size", F.least("limit", F.col("weight") * share).alias("target"))
 
 
-def _shift(p: np.ndarray, rows: np.ndarray, way: np.ndarray, draw: Random) -> None:
+def _shift(p: np.ndarray, rows: np.ndarray, way: np.ndarray, draw: Random, ahead: bool | None = None) -> None:
     """Move the probabilities of some rows one way or the other, until one of them is settled at 0 or 1.
 
-    The chance of either way keeps every row's expected value as it was.
+    The chance of either way keeps every row's expected value as it was, unless `ahead` picks one.
     """
     rows, way = rows[way != 0], way[way != 0]
     now = p[rows]
     forth = np.where(way > 0, 1 - now, now) / np.abs(way)
     back = np.where(way > 0, now, 1 - now) / np.abs(way)
-    ahead = draw.random() * (forth.min() + back.min()) < back.min()
+    if ahead is None:
+        ahead = draw.random() * (forth.min() + back.min()) < back.min()
     room = forth if ahead else back
     p[rows] = np.clip(now + (1 if ahead else -1) * room.min() * way, 0, 1)
     settled = room.argmin()
     p[rows[settled]] = float((way[settled] > 0) == ahead)
 
 
-def _settle_large(p: np.ndarray, sizes: np.ndarray, draw: Random) -> None:
-    """Settle documents that hold over a thousandth of all words; the others make up for each, a little each."""
+def _settle_large(p: np.ndarray, sizes: np.ndarray, draw: Random, both: bool) -> bool:
+    """Settle documents that hold over a thousandth of all words; the others make up for each, a little each.
+
+    They keep the expected words, and with `both` also the expected documents; the result
+    tells whether that was possible. Without `both`, a document that the others can't
+    make up for is left out, or taken.
+    """
     large = np.flatnonzero(sizes * LARGE > sizes.sum())
     for k in large[np.argsort(-sizes[large], kind="stable")]:
         while 0 < p[k] < 1:
             others = np.flatnonzero((p > 0) & (p < 1))
             others = others[others != k]
-            room = p[others] * (1 - p[others])
-            mean = room @ sizes[others] / room.sum() if len(others) else 0.0
-            apart = sizes[others] - mean
-            spread = room @ apart**2
+            room, own = p[others] * (1 - p[others]), sizes[others]
+            mean = room @ own / room.sum() if both and len(others) else 0.0
+            spread = room @ (own - mean) ** 2
             if len(others) < 2 or spread < 1e-9:
-                break
-            way = -room * (1 / room.sum() + (sizes[k] - mean) / spread * apart)
-            _shift(p, np.append(others, k), np.append(way, 1.0), draw)
+                return sizes[k] * LARGE < 10 * sizes.sum()
+            way = -room * (both / room.sum() + (sizes[k] - mean) / spread * (own - mean))
+            can_take, can_leave = p[others] @ own >= (1 - p[k]) * sizes[k], (1 - p[others]) @ own >= p[k] * sizes[k]
+            _shift(p, np.append(others, k), np.append(way, 1.0), draw, None if both or can_take == can_leave else bool(can_take))
+    return True
 
 
 def balance(p: np.ndarray, sizes: np.ndarray, draw: Random, land: bool) -> np.ndarray:
-    """Settle all probabilities but two, with their sum, plain and weighted by size, unchanged; with `land` those too."""
-    p, sizes, unsettled = p.copy(), sizes.astype(float), []
-    _settle_large(p, sizes, draw)
+    """Settle all probabilities but two, with their sum weighted by size unchanged; with `land` those two as well.
+
+    Their plain sum stays too, unless a few very long documents leave no way to keep both.
+    """
+    start, sizes, unsettled = p, sizes.astype(float), []
+    for both in (True, False):
+        p = start.copy()
+        if _settle_large(p, sizes, draw, both):
+            break
     for k in np.flatnonzero((p > 0) & (p < 1)).tolist():
         unsettled.append(k)
         if len(unsettled) == 3:

@@ -93,7 +93,6 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     schema = f"row {docs.schema.simpleString()}, {MEASURES}"
     measured = texts.map_texts(docs, _measure, schema, row=F.struct(*docs.columns), text=docs[text])
-    measured = measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     in_band, low = F.lit(False), 0
     measured = measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     for below, least, most in BANDS:

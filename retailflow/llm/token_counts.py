@@ -14,6 +14,7 @@ from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
@@ -25,11 +26,15 @@ CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 200
 TOKEN_LIMIT = 512
 
-
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: A character before which the pattern above splits whatever else surrounds it: a blank after a word, or a change
+#: between letters, digits and signs. An apostrophe may take the letters after it along.
+BREAK = regex.compile(r"(?<=\S)\s|(?<=\p{L})[^\s\p{L}]|(?<=\p{N})[^\s\p{N}]|(?<=[^\s\p{L}\p{N}'])[\p{L}\p{N}]")
+
+
 class Tokens:
     """Encoder for the vocabulary of a tokenizer definition, in which ids follow the order of merges."""
 
@@ -62,30 +67,36 @@ _tokens = cache(Tokens)
 
 
 def _common_boundary(text: str, left: list[int], right: list[int], begin: int, end: int) -> int | None:
-    """A token start that both chunks have in (begin, end), at the first blank after a word.
+    """The last token start that both chunks have in (begin, end) and that no context can move.
 
-    The tokenizer splits there whatever surrounds it: its pattern lets no piece run on
-    from a non-blank to a blank, and merges stay within pieces. So tokens to the left
-    are the same for any text to the right, and the reverse.
+    The tokenizer's pattern always splits there, and merges stay within pieces. So tokens
+    to the left are the same for any text to the right, and the reverse.
     """
     others = set(right[: bisect_left(right, end)])
     for k in range(bisect_left(left, end) - 1, bisect_left(left, begin + 1) - 1, -1):
         p = left[k]
-        if p in others and text[p].isspace() and not text[p - 1].isspace():
+        if p in others and BREAK.match(text, p):
             return p
     return None
 
 
 def count_spliced(encoder: Tokens, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
-    """The number of tokens of the whole text, from chunks of about `chunk` characters."""
+    """The number of tokens of the whole text, from chunks of about `chunk` characters.
+
+    An overlap without a possible boundary is widened before anything is encoded. If
+    there is none since the last splice, the next chunk starts there and is twice as
+    long, so even one endless word is encoded about twice.
+    """
     if len(text) <= chunk:
         return encoder.count(text)
     count, taken = 0, 0  # tokens that start before `taken` are counted
     begin, end = 0, min(len(text), chunk)
     left = encoder.starts(text[:end], 0)
     while end < len(text):
-        next_end, width, splice = min(len(text), end + chunk), overlap, None
+        next_end, width, splice = min(len(text), end + max(chunk, end - taken)), overlap, None
         while splice is None:
+            while end - width > taken and not BREAK.search(text, end - width + 1, end):
+                width *= 4
             next_begin = max(taken, end - width)
             right = encoder.starts(text[next_begin:next_end], next_begin)
             splice = taken if next_begin == taken else _common_boundary(text, left, right, next_begin, end)

@@ -3,11 +3,17 @@
 Every record knows its place: archive number and offset. Digests of the records form a
 tree over ordered ranges of places. Two replicas are equal if their roots are. If not,
 only ranges whose digests differ are followed down, so locating damage compares a few
-branches and not all records. DataFrame functions only.
+branches and not all records.
 """
 
 from __future__ import annotations
 
+import gzip
+import re
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +25,8 @@ RECORD_END = "\r\n\r\n"
 ARCHIVE_BYTES = 1 << 32
 RANGE_BYTES = 1 << 20
 FAN_OUT = 16
-PAGES_PER_ARCHIVE = 2_000
+#: Bytes of pages in an archive on average, far below its room. A task reads one archive as a whole.
+USUAL_BYTES = 32 << 20
 #: Places for each record that has none, so that about a thousand of them share a lowest range.
 ROOM = 1 << 10
 
@@ -27,14 +34,13 @@ ROOM = 1 << 10
 def records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """WARC records of `pages` (page_id, url, html): archive, place, record.
 
-    Pages are dealt to archives of about 2,000 by a hash of their row, and lie in them in
+    Pages are dealt to archives of about 32 MB by a hash of their row, and lie in them in
     the order of their id. A null url or html is empty. Repeated rows give records of
     their own. `captured` is written as the date of all records, as pages have none.
     """
     html, url = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit(""))
-    archives = pages.select((F.ceil(F.count(F.lit(1)) / PAGES_PER_ARCHIVE)).alias("archives"))
-    rows = pages.select("page_id", url.alias("url"), html.alias("html")).crossJoin(F.broadcast(archives))
-    rows = rows.withColumn("archive", F.pmod(F.xxhash64("page_id", "url"), F.greatest("archives", F.lit(1))))
+    archives = 1 + (pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // USUAL_BYTES
+    rows = pages.select("page_id", url.alias("url"), html.alias("html")).withColumn("archive", F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)))
     head = F.concat(
         F.lit(f"{VERSION}WARC-Type: response\r\nWARC-Date: {captured}\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), "url", F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length("html").cast("string"),
@@ -49,21 +55,55 @@ def records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> DataFra
 
 
 def write(rows: DataFrame, folder: str) -> None:
-    """Write records to one compressed file for each archive, in order of their places."""
+    """Write records to one compressed file for each archive, in order of their places. No records give an empty folder."""
     rows.repartition("archive").sortWithinPartitions("archive", "place").select("archive", "record").write.partitionBy("archive").option(
         "lineSep", RECORD_END
     ).option("compression", "gzip").text(folder)
 
 
+_START, _END = VERSION.encode(), RECORD_END.encode()
+_LENGTH = re.compile(rb"\r\nContent-Length: ([0-9]{1,18})(?:\r\n|$)")
+_PLACE = re.compile(rb"\r\nX-Place: ([0-9]{20})(?:\r\n|$)")
+
+
+def split_records(archive: bytes) -> Iterator[tuple[int | None, bytes]]:
+    """Place and content, without the version line, of each record of an archive.
+
+    Records are as long as their headers say, whatever their pages hold. Where no record
+    follows at that distance, the length is damaged, and the next start of a record ends it.
+    """
+    at = 0
+    while at < len(archive):
+        body = archive.find(_END, at)
+        head = archive[at : body if body >= 0 else len(archive)]
+        length, place = _LENGTH.search(head), _PLACE.search(head)
+        end = body + len(_END) + int(length[1]) if length and body >= 0 else -1
+        after = end + len(_END)
+        if end < 0 or archive[end:after] != _END or not (after == len(archive) or archive.startswith(_START, after)):
+            end = archive.find(_END + _START, at)
+            end = end if end >= 0 else len(archive) - len(_END) * archive.endswith(_END)
+            after = end + len(_END)
+        yield int(place[1]) if place else None, archive[at:end].removeprefix(_START)
+        at = after
+
+
+def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content in batch.column("content"):
+            content = content.as_py()
+            found = split_records(gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content)
+            while some := list(islice(found, 500)):
+                places, records = zip(*some)
+                yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array([r.decode(errors="replace") for r in records])], ["place", "record"])
+
+
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all archives below a folder: place (null if its header is damaged) and record."""
-    found = spark.read.option("lineSep", RECORD_END + VERSION).text(folder).select("value")
-    record = F.regexp_replace("value", r"^WARC/1\.1\r\n", "")
-    length = F.regexp_extract(record, r"\r\nContent-Length: ([0-9]{1,18})\r\n", 1).try_cast("long")
-    place = F.regexp_extract(record, r"\r\nX-Place: ([0-9]{20})\r\n", 1).try_cast("long")
-    body = F.octet_length(record) - F.octet_length(F.substring_index(record, RECORD_END, 1)) - len(RECORD_END)
-    last = record.endswith(RECORD_END) & (body == length + len(RECORD_END))  # no other record follows in its file
-    return found.select(place.alias("place"), F.when(last, F.regexp_replace(record, r"\r\n\r\n\z", "")).otherwise(record).alias("record"))
+    """The records of all archives below a folder: place (null if its header is damaged) and record.
+
+    Archives may be compressed or not. A folder without archives gives no rows.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select("content").mapInArrow(_read_archives, "place long, record string")
 
 
 def _digests(replica: DataFrame, name: str) -> DataFrame:

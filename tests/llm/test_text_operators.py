@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from made_up import prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -25,12 +26,6 @@ from retailflow.llm import (
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def prose(seed, n=120):
-    """Made-up words, the same for the same seed."""
-    own = random.Random(seed)
-    return " ".join("".join(own.choice(["an", "the", "re", "on", "ti", "é", "ou"]) for _ in range(own.randint(1, 4))) for _ in range(n))
-
-
 def edited(text, places):
     words = text.split(" ")
     for k in places:
@@ -72,8 +67,9 @@ def test_near_duplicates_match_all_pairs(docs):
     linked = lambda a, b: a and b and 100 * len(a & b) >= 75 * len(a | b)
     for _ in sets:
         component = [min(component[j] for j, b in enumerate(sets) if j == i or linked(a, b)) for i, a in enumerate(sets)]
-    got = collected(ngram_join.near_duplicates(docs), "n_shingles", "component_id")
-    assert got == {k: (len(s), component[k]) for k, s in enumerate(sets)}
+    links = [sum(bool(linked(a, b)) for j, b in enumerate(sets) if j != i) for i, a in enumerate(sets)]
+    got = collected(ngram_join.near_duplicates(docs), "n_shingles", "component_id", "n_links")
+    assert got == {k: (len(s), component[k], links[k]) for k, s in enumerate(sets)}
 
 
 def test_one_copy_stays_of_rows_with_equal_or_no_ids(spark):
@@ -207,7 +203,7 @@ def test_short_questions_are_found_wherever_they_stand(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     items = spark.createDataFrame(list(questions.items()), "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()}
-    assert found == {(10 * item + k, item) for item in (1, 2, 3) for k in range(8)} | {(92, 4)}
+    assert found == {(10 * item + k, item) for item in (1, 2, 3) for k in range(8)} | {(90, 3), (91, 2), (92, 4)}
 
 
 def test_classifier_on_held_out_rows(spark):
