@@ -64,12 +64,13 @@ def _windows(rows: DataFrame, key: str, lengths: Column) -> DataFrame:
         key, F.split(F.rtrim(F.translate("plain", "=^", "")), " ").alias("plain"), F.posexplode(F.array(as_words, as_names)).alias("reading", "template")
     ).withColumn("template", F.split(F.rtrim("template"), " "))
     words = words.withColumn("length", F.explode(lengths)).where(F.size("template") >= F.col("length"))
-    pieces = F.transform(F.sequence(F.lit(1), F.size("template") - F.col("length") + 1), lambda i: F.arrays_zip(
-        F.slice("template", i, F.col("length")).alias("kind"), F.slice("plain", i, F.col("length")).alias("value")
-    ))
-    pieces = F.transform(pieces, lambda w: F.struct(w.alias("words"), F.filter(w, lambda x: x["kind"].isin("NAME", "NUMBER", "UNIT"))["value"].alias("values")))
-    at = F.posexplode(F.transform(pieces, lambda w: F.struct(
-        F.xxhash64("reading", w["words"]["kind"], F.when(2 * F.size(w["values"]) > F.col("length"), w["words"]["value"])).alias("hash"), w["values"].alias("values")
+    own = lambda words, i: F.slice(words, i, F.col("length"))
+    # The values come first, and once: their number decides what is hashed.
+    values = F.transform(F.sequence(F.lit(1), F.size("template") - F.col("length") + 1), lambda i: F.struct(i.alias("at"), F.filter(
+        F.arrays_zip(own("template", i).alias("kind"), own("plain", i).alias("value")), lambda w: w["kind"].isin("NAME", "NUMBER", "UNIT")
+    )["value"].alias("values")))
+    at = F.posexplode(F.transform(values, lambda w: F.struct(
+        F.xxhash64("reading", own("template", w["at"]), F.when(2 * F.size(w["values"]) > F.col("length"), own("plain", w["at"]))).alias("hash"), w["values"].alias("values")
     )))
     return words.select(key, "reading", at.alias("position", "window")).select(key, "reading", "position", "window.hash", "window.values")
 
