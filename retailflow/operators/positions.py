@@ -1,20 +1,8 @@
-"""Row positions 1, 2, 3 ... within groups, safe for very large groups.
+"""Row positions within groups of any size.
 
-A window numbering rows within a group runs each group in one task. That is
-fine for ordinary groups, but a group holding a large share of all rows would
-make one task do most of the work. ``positions_in_groups`` numbers ordinary
-groups with a window and splits groups above ``hot_rows`` rows into slices:
-
-1. a sample of the hot group's rows, chosen by a hash of their content, gives
-   slice bounds in sort order (every m-th sampled row);
-2. each row finds its slice by comparing its sort key with the bounds;
-3. rows are numbered within their (group, slice) in parallel, and each slice
-   adds the number of the group's rows in earlier slices.
-
-Every step depends only on row content, so re-evaluating a branch or
-retrying a task gives the same numbers. The tables that are broadcast (hot
-group keys, slice bounds, slice offsets) have at most
-``rows / hot_rows`` groups and a bounded number of slices per group.
+A window numbers a group's rows in one task, so one very large group would make that task
+do most of the work. Here rows are sorted by ranges of group and order, which cuts a
+large group into pieces, and the pieces' row counts give every row its position.
 """
 
 from __future__ import annotations
@@ -24,60 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_ROWS = 2_000_000
-SAMPLE_EVERY = 1_000
+from ..session import stored
 
+#: Spark numbers the rows of a partition from its number times 2 ** 33.
+_PARTITION_BITS = 33
 
-def positions_in_groups(
-    df: DataFrame,
-    group: Sequence[str],
-    sort_key: Column,
-    name: str = "position",
-    hot_rows: int = HOT_ROWS,
-    sample_every: int = SAMPLE_EVERY,
-) -> DataFrame:
-    """``df`` with ``name``, the 1-based position of each row in its group by ``sort_key``.
 
-    ``sort_key`` is a struct whose ascending order is the wanted order and
-    which is unique within a group (end it with a unique id).
-    """
-    group = list(group)
-    keyed = df.withColumn("_key", sort_key)
-    sizes = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.where(F.col("_rows") > F.lit(int(hot_rows))).select(*group, F.lit(True).alias("_hot"))
-    tagged = keyed.join(F.broadcast(hot), group, "left")
-
-    ordinary = tagged.where(F.col("_hot").isNull())
-    numbered = ordinary.withColumn(
-        name, F.row_number().over(Window.partitionBy(*group).orderBy("_key"))
-    )
+def numbered(rows: DataFrame, order: Sequence[Column], group: str | None = None) -> DataFrame:
+    """`rows` with `position`, counted from 0 within the group in the given order, `group_rows` and `group_start`.
 
-    large = tagged.where(F.col("_hot"))
-    sliced = _with_slices(large, group, hot_rows, sample_every)
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy("_key"))
-    )
-    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    split_numbered = local.join(F.broadcast(offsets), [*group, "_slice"]).withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("int")
+    Rows are sorted by ranges, so the tasks share a large group. What each task holds of
+    each group is counted, and these few counts turn row numbers into positions.
+    `group_start` is a number of the group; numbers ascend with the group, null first.
+    Without `group` all rows are one. Rows equal in `order` may swap their positions.
+    """
+    of = F.col(group) if group else F.lit(0)
+    keys = {f"key{k}": column for k, column in enumerate(order)}
+    sort = [F.col("of"), *(F.col(name) for name in keys)]
+    keyed = rows.select(F.struct("*").alias("row"), of.alias("of"), *(column.alias(name) for name, column in keys.items()))
+    lines = stored(
+        keyed.repartitionByRange(*sort).sortWithinPartitions(*sort).select("row", "of", F.monotonically_increasing_id().alias("line")), "in-order"
     )
-    columns = [*df.columns, name]
-    return numbered.select(*columns).unionByName(split_numbered.select(*columns))
-
-
-def _with_slices(large: DataFrame, group: list[str], hot_rows: int, sample_every: int) -> DataFrame:
-    """Add ``_slice`` to rows of hot groups: slices of about ``hot_rows / 2`` rows in key order."""
-    sample = large.where(F.pmod(F.xxhash64("_key"), F.lit(int(sample_every))) == 0)
-    step = max(1, hot_rows // (2 * sample_every))
-    ranked = sample.withColumn("_i", F.row_number().over(Window.partitionBy(*group).orderBy("_key")))
-    bounds = (
-        ranked.where(F.col("_i") % step == 0)
-        .groupBy(*group)
-        .agg(F.array_sort(F.collect_list("_key")).alias("_bounds"))
+    piece = F.shiftright("line", _PARTITION_BITS)
+    runs = lines.groupBy(F.col("of").alias("run_of"), piece.alias("piece")).agg(F.min("line").alias("first"), F.count(F.lit(1)).alias("rows"))
+    whole = Window.partitionBy("run_of")
+    earlier = whole.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    runs = stored(runs.select(
+        "run_of", "piece", "first", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"),
+        F.sum("rows").over(whole).alias("group_rows"), F.min("first").over(whole).alias("group_start"),
+    ), "runs")
+    return lines.join(runs, F.col("of").eqNullSafe(F.col("run_of")) & (piece == F.col("piece"))).select(
+        "row.*", (F.col("line") - F.col("first") + F.col("before")).alias("position"), "group_rows", "group_start"
     )
-    with_bounds = large.join(F.broadcast(bounds), group, "left")
-    below = F.size(F.filter("_bounds", lambda b: b <= F.col("_key")))
-    slice_no = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(below)
-    return with_bounds.withColumn("_slice", slice_no).drop("_bounds")

@@ -269,13 +269,15 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 
     The first order day counts every order of the customer, with or without
     lines; windows are [first day, first day + 90 days) and likewise for
-    365. The first day is aggregated per customer and joined back, so a
-    customer with a huge number of orders is never gathered in one task.
+    365. Orders are totalled per customer and day first, so a customer has
+    few rows however many orders there are.
     """
     t = tables(spark, folder)
     orders = t.orders("order_id", "order_date", CUST).where(F.col(CUST).isNotNull())
-    per_order = orders.join(order_totals(t), "order_id", "left").withColumn("_day", calendar.day())
-    with_first = with_group_values(per_order, CUST, first_order_day=F.min("_day"))
+    per_day = orders.join(order_totals(t), "order_id", "left").groupBy(CUST, calendar.day().alias("_day")).agg(
+        F.sum("exact_revenue").alias("exact_revenue")
+    )
+    with_first = with_group_values(per_day, CUST, first_order_day=F.min("_day"))
     age = F.datediff("_day", "first_order_day")
 
     def within(days: int) -> Column:

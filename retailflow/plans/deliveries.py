@@ -49,3 +49,44 @@ u as (select d.export_id, max(order_day) as usual_day
 select l.order_item_id, l.export_id, l.order_day, u.usual_day, cast(u.usual_day - l.order_day as integer) as days_late
 from l join u using (export_id) where u.usual_day - l.order_day >= 14
 """
+
+
+def latest_before(events: DataFrame, key: str, at: str, changes: DataFrame, changes_key: str, changed_at: str, value: str) -> DataFrame:
+    """For each distinct `key` and `at` of `events`, the latest of `changes` up to then: `_key`, `_at`, `value`, `changed_at`.
+
+    `changes` has one row per key and time. Both sides go through one window per key that
+    carries the latest change forward. It holds one row per distinct time, however many
+    events share it. Keys and times without an earlier change get nulls.
+    """
+    asked = events.select(F.col(key).alias("_key"), F.col(at).alias("_at")).distinct().withColumn("_change", F.lit(None).cast(
+        changes.select(F.struct(value, changed_at)).schema[0].dataType
+    ))
+    known = changes.select(F.col(changes_key).alias("_key"), F.col(changed_at).alias("_at"), F.struct(value, changed_at).alias("_change"))
+    rows = known.withColumn("_asked", F.lit(False)).unionByName(asked.withColumn("_asked", F.lit(True)))
+    upto = Window.partitionBy("_key").orderBy("_at", "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = rows.withColumn("_change", F.last("_change", ignorenulls=True).over(upto)).where("_asked")
+    return carried.select("_key", "_at", f"_change.{value}", f"_change.{changed_at}")
+
+
+def delivered_line_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery of an order line with the status its order held when it arrived."""
+    t = tables(spark, folder)
+    lines = t.unique("order_item_deliveries", "delivery_id", "order_item_id", "order_item_order_id", "arrived_at")
+    changes = t.raw("order_status_changes").where(F.col("order_status").isNotNull()).groupBy("order_id", "changed_at").agg(
+        F.max_by("order_status", "change_id").alias("order_status")
+    )
+    status = latest_before(lines, "order_item_order_id", "arrived_at", changes, "order_id", "changed_at", "order_status")
+    same = (F.col("order_item_order_id") == F.col("_key")) & (F.col("arrived_at") == F.col("_at"))
+    return lines.join(status, same & (F.xxhash64("order_item_order_id") == F.xxhash64("_key"))).select(
+        "delivery_id", "order_item_id", F.col("order_item_order_id").alias("order_id"), "arrived_at", "order_status",
+        F.col("changed_at").alias("last_changed_at"),
+    )
+
+
+DELIVERED_LINE_STATUS_SQL = """
+with d as (select distinct delivery_id, order_item_id, order_item_order_id as order_id, arrived_at from order_item_deliveries),
+c as (select order_id, changed_at, arg_max(order_status, change_id) as order_status
+      from order_status_changes where order_status is not null group by 1, 2)
+select d.*, c.order_status, c.changed_at as last_changed_at
+from d asof left join c on d.order_id = c.order_id and d.arrived_at >= c.changed_at
+"""

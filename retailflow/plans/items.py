@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import money
 from ..model import MONEY, MONEY_SUM, ORDER_ITEMS
-from ..operators import lowest_per_group, positions_in_groups, with_group_values
-from ..operators.positions import HOT_ROWS
+from ..operators import lowest_per_group, numbered, with_group_values
 from ..sources import tables
 
 IID, OID, PID = "order_item_id", "order_item_order_id", "order_item_product_id"
@@ -86,7 +85,9 @@ def top_item_gap(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(F.col("_filled") < F.col("_top_filled"), F.col("_filled"))).alias("_below"),
     )
     top_lines = with_top.where(F.col("_top").isNull() | (F.col(SUB) == F.col("_top")))
-    joined = top_lines.join(summary, F.col(OID) == F.col("_oid"))
+    # Another hash than in the join above. With the same one the few top lines would stay where
+    # that join left them, and then Spark can't split a large order there.
+    joined = top_lines.join(summary, (F.col(OID) == F.col("_oid")) & (F.hash(OID) == F.hash("_oid")))
     followed_by_top = F.col(IID) < F.col("_last_top_id")
     has_next = followed_by_top | F.col("_below").isNotNull()
     next_sub = F.when(followed_by_top, F.col("_top_filled")).otherwise(F.col("_below"))
@@ -209,19 +210,10 @@ from i group by 1
 """
 
 
-def order_items_by_subtotal_rows(
-    spark: SparkSession, folder: str, hot_rows: int = HOT_ROWS
-) -> DataFrame:
-    """Every line with its position 1, 2, 3 ... in its order by subtotal descending.
-
-    Ordinary orders are numbered with a window; an order with more than
-    ``hot_rows`` lines is split into slices numbered in parallel.
-    """
-    items = _distinct_items(spark, folder, IID, OID, SUB)
-    # Ascending order of this key: non-null subtotals first, highest first, then id.
-    key = F.struct(F.col(SUB).isNull(), -F.col(SUB), F.col(IID))
-    numbered = positions_in_groups(items, [OID], key, "position", hot_rows)
-    return numbered.select(F.col(OID).alias("order_id"), IID, SUB, "position")
+def order_items_by_subtotal_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its position 1, 2, 3 ... in its order by subtotal descending, nulls last, ties by id."""
+    in_order = numbered(_distinct_items(spark, folder, IID, OID, SUB), [F.col(SUB).isNull(), -F.col(SUB), F.col(IID)], OID)
+    return in_order.select(F.col(OID).alias("order_id"), IID, SUB, (F.col("position") + 1).cast("int").alias("position"))
 
 
 ORDER_ITEMS_BY_SUBTOTAL_ROWS_SQL = """

@@ -1,4 +1,4 @@
-"""Basket mining: product pairs that are often bought together.
+"""Basket mining: products that are often bought together, or one after another.
 
 Pairs come from Spark's parallel FP-growth, which grows frequent itemsets
 from per-item conditional baskets instead of listing every pair of every
@@ -7,10 +7,12 @@ basket; only pairs whose products are themselves frequent are ever built.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import calendar
+from ..session import stored
 from ..sources import tables
 
 
@@ -98,3 +100,31 @@ select pr.a as product_a, pr.bb as product_b, pr.c as pair_orders, pr.c / n.n as
        pr.c * n.n / (sa.c * sb.c) as lift
 from pr, n, s sa, s sb where sa.p = pr.a and sb.p = pr.bb and pr.c / n.n >= 0.001
 """
+
+
+def purchase_sequences(spark: SparkSession, folder: str, min_support: float = 0.05) -> DataFrame:
+    """Products that at least `min_support` of all buyers bought one after another, each on a later day than the one before.
+
+    A customer's purchases form a sequence of days, each a set of products, and
+    PrefixSpan grows frequent sequences from shorter ones in parallel.
+    """
+    t = tables(spark, folder)
+    lines = t.raw("order_items").select("order_item_order_id", F.col("order_item_product_id").alias("product")).where("product is not null").distinct()
+    orders = t.orders("order_id", "order_date", "order_customer_id").where(F.col("order_customer_id").isNotNull())
+    bought = lines.join(orders, F.col("order_item_order_id") == F.col("order_id")).select(
+        F.col("order_customer_id").alias("customer"), calendar.day().alias("day"), "product"
+    )
+    bought = stored(bought.distinct(), "purchases")
+    buyers = bought.select("customer").distinct().count()
+    # No sequence is more frequent than its products, so rare products are left out before sequences are built.
+    support = F.col("customers") / F.lit(float(max(buyers, 1)))
+    common = bought.groupBy(F.col("product").alias("_product")).agg(F.countDistinct("customer").alias("customers")).where(support >= min_support)
+    days = bought.join(common, F.col("product") == F.col("_product")).groupBy("customer", "day").agg(F.collect_set("product").alias("products"))
+    sequences = days.groupBy("customer").agg(F.transform(F.array_sort(F.collect_list(F.struct("day", "products"))), lambda d: d["products"]).alias("sequence"))
+    rows = sequences.count()
+    least = min(1.0, min_support * buyers / rows * (1 - 1e-9)) if rows else 1.0
+    found = PrefixSpan(minSupport=least, maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(sequences)
+    single = F.forall("sequence", lambda products: F.size(products) == 1)
+    return found.where((F.size("sequence") > 1) & single).select(
+        F.flatten("sequence").alias("products"), F.col("freq").alias("customer_count"), (F.col("freq") / F.lit(float(max(buyers, 1)))).alias("support")
+    ).where(F.col("support") >= min_support)

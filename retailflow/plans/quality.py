@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import KNOWN_STATUSES
+from ..operators import split_join
 from ..sources import tables
 
 
@@ -29,9 +30,7 @@ def retail_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """One row per named check with the number of problem rows."""
     t = tables(spark, folder)
     customer_ids = t.customers("customer_id").select(F.col("customer_id").alias("_cust"))
-    orders = t.orders("order_id", "order_customer_id", "order_status").join(
-        customer_ids, F.col("order_customer_id") == F.col("_cust"), "left"
-    )
+    orders = split_join(t.orders("order_id", "order_customer_id", "order_status"), customer_ids, "order_customer_id", "_cust", "left")
     order_checks = orders.agg(
         F.count(F.when(F.col("order_status").isNull(), 1)).alias("orders_null_status"),
         F.count(
@@ -44,11 +43,9 @@ def retail_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
     order_ids = t.orders("order_id").select(F.col("order_id").alias("_order"))
     product_ids = t.products("product_id").select(F.col("product_id").alias("_product"))
-    items = (
-        t.items("order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal")
-        .join(order_ids, F.col("order_item_order_id") == F.col("_order"), "left")
-        .join(product_ids, F.col("order_item_product_id") == F.col("_product"), "left")
-    )
+    items = t.items("order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal")
+    items = split_join(items, order_ids, "order_item_order_id", "_order", "left")
+    items = split_join(items, product_ids, "order_item_product_id", "_product", "left")
     item_checks = items.agg(
         F.count(F.when(F.col("_order").isNull(), 1)).alias("items_orphan"),
         F.count(

@@ -385,3 +385,47 @@ select cast(year(o.order_date) * 100 + month(o.order_date) as bigint) as year_mo
        count(*) filter (where po.n > 1) as mixed_orders, (count(*) filter (where po.n > 1)) / count(*) as mixed_share
 from po join o using (order_id) group by 1
 """
+
+
+def revenue_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and customers by month, department and category, with subtotals for each level and the grand total.
+
+    Lines are totalled per order and category first. Grouping sets then build all levels
+    from these rows, and orders and customers are counted anew at each.
+    """
+    t = tables(spark, folder)
+    lines = t.items("order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal")
+    per_product = lines.groupBy("order_item_order_id", "order_item_product_id").agg(F.sum("order_item_subtotal").alias("_revenue"))
+    shelves = (
+        t.products("product_id", "product_category_id")
+        .join(t.categories(), F.col("product_category_id") == F.col("category_id"))
+        .join(t.departments(), F.col("category_department_id") == F.col("department_id"))
+    )
+    orders = t.orders("order_id", "order_date", "order_customer_id")
+    levels = ["year_month", "department_id", "department_name", "category_id", "category_name"]
+    rows = (
+        per_product.join(shelves, F.col("order_item_product_id") == F.col("product_id"))
+        .join(orders, F.col("order_item_order_id") == F.col("order_id"))
+        .groupBy(calendar.year_month().alias("year_month"), *levels[1:], "order_id", "order_customer_id").agg(F.sum("_revenue").alias("_revenue"))
+    )
+    sets = [[F.col(c) for c in levels[:n]] for n in (5, 3, 1, 0)]
+    grouped = F.lit(3) - F.grouping("year_month") - F.grouping("department_id") - F.grouping("category_id")
+    return rows.groupingSets(sets, *levels).agg(
+        grouped.cast("int").alias("level"), F.coalesce(F.sum("_revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+        F.countDistinct("order_id").alias("order_count"), F.countDistinct("order_customer_id").alias("customer_count"), F.count(F.lit(1)).alias("_rows"),
+    ).where("_rows > 0").select("level", *levels, "revenue", "order_count", "customer_count")
+
+
+REVENUE_WITH_SUBTOTALS_SQL = """
+with i as (select distinct * from order_items), o as (select distinct * from retail_orders),
+l as (select year(order_date) * 100 + month(order_date) as year_month, department_id, department_name, category_id, category_name,
+             order_item_subtotal as s, order_id, order_customer_id as cid
+      from i join o on order_id = order_item_order_id join products on product_id = order_item_product_id
+      join categories on category_id = product_category_id join departments on department_id = category_department_id)
+select cast(3 - grouping(year_month) - grouping(department_id) - grouping(category_id) as integer) as level,
+       year_month, department_id, department_name, category_id, category_name,
+       cast(coalesce(sum(s), 0) as decimal(28,2)) as revenue, count(distinct order_id) as order_count, count(distinct cid) as customer_count
+from l group by grouping sets ((year_month, department_id, department_name, category_id, category_name),
+                               (year_month, department_id, department_name), (year_month), ())
+having count(*) > 0
+"""

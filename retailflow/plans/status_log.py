@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import split_join
 from ..sources import files, tables
 
 #: Statuses of orders that still wait for something.
@@ -118,3 +119,87 @@ def stalled_orders(
     )
     hours = F.floor((_clock_seconds(F.col("as_of")) - _clock_seconds(F.col("last_changed_at"))) / 3600)
     return waiting.withColumn("hours_waiting", hours.cast("bigint"))
+
+
+def status_step_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long orders take from each status to the next: steps, exact median and 90th percentile, and the longest.
+
+    Steps are counted per length first. Percentiles come from running totals over these
+    counts, so a frequent pair of statuses is never sorted as a whole.
+    """
+    history = status_history(_changes(spark, folder))
+    following = F.lead("order_status").over(Window.partitionBy("order_id").orderBy("valid_from"))
+    seconds = _clock_seconds(F.col("valid_to")) - _clock_seconds(F.col("valid_from"))
+    steps = history.withColumn("to_status", following).where(F.col("to_status").isNotNull())
+    lengths = steps.groupBy(F.col("order_status").alias("from_status"), "to_status", F.floor(seconds / 60).cast("bigint").alias("minutes")).count()
+    pair = Window.partitionBy("from_status", "to_status")
+    placed = lengths.withColumn("_upto", F.sum("count").over(pair.orderBy("minutes"))).withColumn("_all", F.sum("count").over(pair))
+    at = lambda tenths: F.min(F.when(F.col("_upto") * 10 >= F.col("_all") * tenths, F.col("minutes")))
+    return placed.groupBy("from_status", "to_status").agg(
+        F.sum("count").alias("step_count"), at(5).alias("median_minutes"), at(9).alias("p90_minutes"), F.max("minutes").alias("longest_minutes")
+    )
+
+
+KEPT_CHANGES_SQL = """
+c as (select distinct * from order_status_changes where order_status is not null),
+t as (select order_id, changed_at, arg_max(order_status, change_id) as s from c group by 1, 2),
+p as (select *, lag(s) over (partition by order_id order by changed_at) as before from t),
+k as (select order_id, changed_at, s from p where s is distinct from before),
+h as (select *, lead(changed_at) over w as until, lead(s) over w as nxt from k window w as (partition by order_id order by changed_at))
+"""
+
+STATUS_STEP_TIMES_SQL = f"""
+with {KEPT_CHANGES_SQL},
+m as (select s, nxt, cast(floor(epoch(until - changed_at) / 60) as bigint) as minutes from h where nxt is not null),
+r as (select *, row_number() over (partition by s, nxt order by minutes) as rn, count(*) over (partition by s, nxt) as n from m)
+select s as from_status, nxt as to_status, max(n) as step_count, max(minutes) filter (rn = (n + 1) // 2) as median_minutes,
+       max(minutes) filter (rn = (9 * n + 9) // 10) as p90_minutes, max(minutes) as longest_minutes
+from r group by 1, 2
+"""
+
+
+def overlapping_holds(spark: SparkSession, folder: str, bin_days: int = 7) -> DataFrame:
+    """Pairs of one customer's orders that were on hold at the same time, with the time they share.
+
+    Time is cut into bins. A hold stands in every bin it reaches, and meets the holds that
+    start in that bin. Two holds overlap just if the earlier one covers the later one's
+    start, so each pair is found once, without comparing all holds of a customer.
+    """
+    t = tables(spark, folder)
+    orders = t.orders("order_id", "order_customer_id").where(F.col("order_customer_id").isNotNull()).withColumnRenamed("order_id", "_order")
+    holds = split_join(status_history(_changes(spark, folder)).where("order_status = 'ON_HOLD'"), orders, "order_id", "_order").select(
+        F.col("order_customer_id").alias("customer_id"), "order_id", "valid_from", "valid_to"
+    )
+    bin_of = lambda time: F.floor(F.datediff(time, F.lit("1970-01-01").cast("date")) / bin_days)
+    last = _changes(spark, folder).agg(F.max(bin_of(F.col("changed_at")))).scalar()
+    later = holds.select("customer_id", bin_of(F.col("valid_from")).alias("bin"), F.struct("valid_from", "order_id", "valid_to").alias("later"))
+    reached = F.explode(F.sequence(bin_of(F.col("valid_from")), F.coalesce(bin_of(F.col("valid_to")), last)))
+    earlier = holds.select(F.col("customer_id").alias("_customer"), reached.alias("_bin"), F.struct("valid_from", "order_id", "valid_to").alias("earlier"))
+    start = F.struct("later.valid_from", "later.order_id") > F.struct("earlier.valid_from", "earlier.order_id")
+    covered = F.col("earlier.valid_to").isNull() | (F.col("earlier.valid_to") > F.col("later.valid_from"))
+    pairs = later.join(earlier, (F.col("customer_id") == F.col("_customer")) & (F.col("bin") == F.col("_bin")) & start & covered)
+    return pairs.where(F.col("later.order_id") != F.col("earlier.order_id")).select(
+        "customer_id", F.least("later.order_id", "earlier.order_id").alias("order_a"), F.greatest("later.order_id", "earlier.order_id").alias("order_b"),
+        F.col("later.valid_from").alias("overlap_from"), F.least("later.valid_to", "earlier.valid_to").alias("overlap_to"),
+    )
+
+
+OVERLAPPING_HOLDS_SQL = f"""
+with {KEPT_CHANGES_SQL},
+o as (select distinct order_id, order_customer_id as customer_id from retail_orders where order_customer_id is not null),
+d as (select * from h join o using (order_id) where s = 'ON_HOLD')
+select a.customer_id, a.order_id as order_a, b.order_id as order_b, greatest(a.changed_at, b.changed_at) as overlap_from,
+       least(a.until, b.until) as overlap_to
+from d a join d b on a.customer_id = b.customer_id and a.order_id < b.order_id
+ and (b.until is null or a.changed_at < b.until) and (a.until is null or b.changed_at < a.until)
+"""
+
+
+def stalls(changes: DataFrame, hours: int, open_statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Stays of orders in an open status for longer than `hours`, as far as the log (see `status_history`) goes."""
+    now = changes.agg(F.max("changed_at")).withColumnRenamed("max(changed_at)", "_now")
+    alert_at = F.col("valid_from") + F.make_dt_interval(hours=F.lit(hours))
+    stays = status_history(changes).where(F.col("order_status").isin(*open_statuses)).withColumn("alert_at", alert_at)
+    return stays.join(F.broadcast(now), F.coalesce("valid_to", "_now") > F.col("alert_at")).select(
+        "order_id", "order_status", F.col("valid_from").alias("since"), "alert_at", F.col("valid_to").alias("ended_at")
+    )

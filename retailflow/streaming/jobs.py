@@ -12,6 +12,7 @@ updates its order's day.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from ..functions import calendar
 from ..model import MONEY_SUM
 from ..session import work_folder
 from ..sources import order_lines, read_table, table_path
+from ..plans import status_log
 from ..plans.line_export import ORDER_LINES_PARSED_SQL
 from .runner import latest_version, run_complete, single_file_source
 
@@ -215,3 +217,36 @@ from (select distinct order_item_id, order_item_order_id, order_item_product_id,
              order_item_product_price from order_item_deliveries)
 where order_item_product_id is not null group by 1
 """
+
+
+def stream_stall_alerts_into(
+    spark: SparkSession, log: str, checkpoint: str, result: str, stall_hours: int = 72, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Consume all new log entries, then publish the alerts that follow from the log so far, and return them.
+
+    State is one status per order and minute. Every batch publishes the whole set of
+    alerts as a new version: those that the log has passed appear without a new change of
+    their order, and those that late entries disprove are gone. A restart repeats at most
+    the version of the batch that was cut off.
+    """
+    changes = _stream(spark, log, model.ORDER_STATUS_CHANGES, max_files_per_trigger).where(F.col("order_status").isNotNull())
+    latest = changes.groupBy("order_id", "changed_at").agg(F.max(F.struct("change_id", "order_status")).alias("last"))
+    known = latest.select("order_id", "changed_at", "last.*")
+    run_complete(known, checkpoint, result, report=partial(status_log.stalls, hours=stall_hours))
+    return latest_version(spark, result)
+
+
+def stream_stall_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders left unfinished in one status for over three days, while the status log arrives as a stream."""
+    base = work_folder(spark, "stream_stall_alerts")
+    return stream_stall_alerts_into(
+        spark, single_file_source(table_path(folder, "order_status_changes")), os.path.join(base, "checkpoint"), os.path.join(base, "result")
+    )
+
+
+STREAM_STALL_ALERTS_SQL = f"""
+with {status_log.KEPT_CHANGES_SQL}
+select order_id, s as order_status, changed_at as since, changed_at + interval 72 hour as alert_at, until as ended_at
+from h where s in ('PENDING_PAYMENT', 'PENDING', 'PROCESSING', 'ON_HOLD', 'PAYMENT_REVIEW')
+  and coalesce(until, (select max(changed_at) from c)) > changed_at + interval 72 hour
+"""

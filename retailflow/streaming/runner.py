@@ -10,6 +10,7 @@ take the newest version with ``latest_version``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ def single_file_source(path: str) -> str:
     return f"{head}[{last}]"
 
 
-def publish_versions(result: str):
-    """A ``foreachBatch`` function that writes each batch's rows to ``result/batch=<id>``."""
+def publish_versions(result: str, report: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+    """A ``foreachBatch`` function that writes each batch's rows, or a report over them, to ``result/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(result, f"{VERSION}={batch_id}"))
+        report(batch).write.mode("overwrite").parquet(os.path.join(result, f"{VERSION}={batch_id}"))
 
     return write
 
@@ -46,13 +47,13 @@ def latest_version(spark: SparkSession, result: str) -> DataFrame:
 
 
 def run_complete(
-    aggregate: DataFrame, checkpoint: str, result: str, name: str | None = None
+    aggregate: DataFrame, checkpoint: str, result: str, name: str | None = None, report: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> StreamingQuery:
-    """Run a streaming aggregate until the source has nothing new, publishing full results."""
+    """Run a streaming aggregate until the source has nothing new, publishing full results or a `report` over them."""
     writer = (
         aggregate.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish_versions(result))
+        .foreachBatch(publish_versions(result, report))
         .trigger(availableNow=True)
     )
     if name:

@@ -7,7 +7,10 @@ import pytest
 from conftest import data_dir
 from oracle import assert_same
 
-from retailflow.plans import items, orders
+from pyspark.sql import functions as F
+
+from retailflow import operators
+from retailflow.plans import items, orders, quality
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +51,7 @@ def test_the_large_order_is_split_in_the_join(spark, hot):
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        for report in (items.item_revenue_share, orders.orders_left_join_items, orders.orphan_order_items):
+        for report in (items.item_revenue_share, items.top_item_gap, orders.orders_left_join_items, orders.orphan_order_items, quality.retail_data_quality):
             df = report(spark, hot)
             df.collect()
             assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), report.__name__
@@ -57,6 +60,16 @@ def test_the_large_order_is_split_in_the_join(spark, hot):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def test_positions_with_the_large_order_split(spark, hot):
-    df = items.order_items_by_subtotal_rows(spark, hot, hot_rows=5000)
-    assert_same(df, hot, items.ORDER_ITEMS_BY_SUBTOTAL_ROWS_SQL)
+def test_positions_of_the_large_order_are_shared_by_several_tasks(spark, hot):
+    assert_same(items.order_items_by_subtotal_rows(spark, hot), hot, items.ORDER_ITEMS_BY_SUBTOTAL_ROWS_SQL)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled", None)
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        lines = spark.read.parquet(f"{hot}/order_items.parquet")
+        numbered = operators.numbered(lines, [F.col("order_item_id")], "order_item_order_id")
+        piece = F.floor(F.col("group_start") / 2**33)
+        large = numbered.where("order_item_order_id = 424242")
+        assert large.agg(F.countDistinct("position")).first()[0] == large.count()
+        assert large.select(piece).distinct().count() == 1 and len(set(large.rdd.glom().map(len).collect())) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled") if before is None else spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)

@@ -137,5 +137,6 @@ def test_publish_replaces_files_left_by_an_earlier_session(spark, scratch):
     df = _orders(spark).groupBy("order_status").agg(F.count(F.lit(1)).alias("n"))
     name = files.publish_avro_table(df, "avrotbl", database)
     assert _same(spark.table(name), df)
+    assert spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first().data_type == "MANAGED"
     files.publish_avro_table(df, "avrotbl", database)
     assert _same(spark.table(name), df)

@@ -12,7 +12,7 @@ REPORTS = {
         "daily_revenue", "top_orders_per_day", "orders_above_daily_average", "top_products_per_day",
         "monthly_best_seller", "monthly_revenue_growth", "monthly_department_revenue",
         "basket_size_per_day", "product_rolling_units", "weekly_revenue_by_status_group",
-        "basket_category_mix",
+        "basket_category_mix", "revenue_with_subtotals",
     ],
     "items": [
         "item_revenue_share", "dominant_items", "top_item_gap", "items_running_window",
@@ -48,8 +48,10 @@ REPORTS = {
         "export_orders_tilde_text", "export_orders_json_append", "export_orders_single_csv",
         "export_city_revenue_parquet", "load_retail_tables",
     ],
-    "status_log": ["order_status_history", "status_backlog_per_day"],
-    "deliveries": ["late_line_report"],
+    "status_log": ["order_status_history", "status_backlog_per_day", "status_step_times", "overlapping_holds"],
+    "deliveries": ["late_line_report", "delivered_line_status"],
+    "customer_history": ["customer_history_at_order"],
+    "restatements": ["daily_revenue_restatements"],
     "quality": ["retail_data_quality"],
     "mining": ["frequent_product_pairs", "product_pair_lift"],
 }
@@ -73,7 +75,7 @@ def test_city_revenue_rows(spark, folder):
     assert_same(customers.city_revenue_rows(spark, path), path, customers.CITY_REVENUE_SQL)
 
 
-@pytest.mark.parametrize("report", ["stream_daily_revenue", "stream_status_counts", "stream_ingest_order_items", "stream_product_sales"])
+@pytest.mark.parametrize("report", ["stream_daily_revenue", "stream_status_counts", "stream_ingest_order_items", "stream_product_sales", "stream_stall_alerts"])
 def test_streams_match_duckdb(spark, report):
     from retailflow.streaming import jobs
 
