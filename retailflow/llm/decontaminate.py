@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import texts
-from retailflow.llm.ordering import stored
+from retailflow.session import stored
 
 #: Words in the windows that are compared; a shorter question is one window.
 WINDOW = 8

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.ordering import numbered, stored
+from retailflow.operators import numbered
+from retailflow.session import stored
 
 #: Rows of similar length that share coordinate lists, and rows and anchors that meet in one task.
 BUCKET_ROWS, TILE_ROWS, TILE_ANCHORS = 4_096, 16_384, 2_048

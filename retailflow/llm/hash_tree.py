@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.ordering import numbered, stored
+from retailflow.operators import numbered
+from retailflow.session import stored
 
 FAN_OUT = 3
 BLOCK_LEVELS = 7

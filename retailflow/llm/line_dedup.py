@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import texts
-from retailflow.llm.ordering import stored
+from retailflow.session import stored
 
 #: A line is boilerplate if more than this share of the site's pages has it ...
 BOILERPLATE_RATIO = 0.1

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import texts
-from retailflow.llm.ordering import numbered, stored
+from retailflow.operators import numbered
+from retailflow.session import stored
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)

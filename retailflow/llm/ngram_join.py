@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import exchange, texts
 from retailflow.llm.components import components
-from retailflow.llm.ordering import stored
+from retailflow.session import stored
 
 SHINGLE_WORDS = 5
 #: Most documents and shingles in a block, and products that one task computes.
