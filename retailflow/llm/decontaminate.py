@@ -54,9 +54,9 @@ def _readings(template: Column) -> tuple[Column, Column]:
 
 
 def _windows(rows: DataFrame, key: str, lengths: Column) -> DataFrame:
-    """Windows of the given lengths of each text in both readings: key, reading, position, hash, and the values in its placeholders.
+    """Windows of the given lengths of each text in both readings: key, reading, position, hash of the template, and values.
 
-    The hash is that of the template, and of the words themselves too if placeholders are more than half of it.
+    `values` has the word behind each placeholder, and null for all other words.
     """
     as_words, as_names = _readings(F.col("template"))
     words = rows.select(key, _plain_words(F.col("text")).alias("plain")).where("plain != ' '").select(key, "plain", _template(F.col("plain")).alias("template"))
@@ -64,13 +64,10 @@ def _windows(rows: DataFrame, key: str, lengths: Column) -> DataFrame:
         key, F.split(F.rtrim(F.translate("plain", "=^", "")), " ").alias("plain"), F.posexplode(F.array(as_words, as_names)).alias("reading", "template")
     ).withColumn("template", F.split(F.rtrim("template"), " "))
     words = words.withColumn("length", F.explode(lengths)).where(F.size("template") >= F.col("length"))
-    own = lambda words, i: F.slice(words, i, F.col("length"))
-    # The values come first, and once: their number decides what is hashed.
-    values = F.transform(F.sequence(F.lit(1), F.size("template") - F.col("length") + 1), lambda i: F.struct(i.alias("at"), F.filter(
-        F.arrays_zip(own("template", i).alias("kind"), own("plain", i).alias("value")), lambda w: w["kind"].isin("NAME", "NUMBER", "UNIT")
-    )["value"].alias("values")))
-    at = F.posexplode(F.transform(values, lambda w: F.struct(
-        F.xxhash64("reading", own("template", w["at"]), F.when(2 * F.size(w["values"]) > F.col("length"), own("plain", w["at"]))).alias("hash"), w["values"].alias("values")
+    values = F.zip_with("template", "plain", lambda kind, word: F.when(kind.isin("NAME", "NUMBER", "UNIT"), word))
+    words = words.withColumn("values", values)
+    at = F.posexplode(F.transform(F.sequence(F.lit(1), F.size("template") - F.col("length") + 1), lambda i: F.struct(
+        F.xxhash64("reading", F.slice("template", i, F.col("length"))).alias("hash"), F.slice("values", i, F.col("length")).alias("values")
     )))
     return words.select(key, "reading", at.alias("position", "window")).select(key, "reading", "position", "window.hash", "window.values")
 
@@ -113,7 +110,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     sizes = questions.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
     matches = _windows(docs, "doc_id", F.array(*map(F.lit, lengths))).join(stored(questions, "benchmark-windows"), "hash")
-    in_line = matches.groupBy("doc_id", "item_id", "reading", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+    telling = 2 * F.size(F.filter("item_values", lambda v: v.isNotNull())) <= F.size("item_values")
+    in_line = matches.where(telling | (F.col("item_values") == F.col("values"))).groupBy("doc_id", "item_id", "reading", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.countDistinct("item_position").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_values", "values")))).alias("slots"),
     )
