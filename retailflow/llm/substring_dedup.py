@@ -9,6 +9,7 @@ Runs of such windows make up the maximal repeats.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -55,6 +56,28 @@ class _Chunk:
         near = before[starts + PASSAGE_WORDS - ANCHOR_WORDS + 1] > before[starts]
         return starts[near], hashes[near]
 
+    def holders(self, at: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[exchange.Items, np.ndarray, np.ndarray]:
+        """The distinct passages among those that start at `at`, the first document of each, and which of them each one is.
+
+        The latter is -1 where an earlier document of the chunk has the passage.
+        """
+        ids = np.concatenate([i.fill_null(np.iinfo(np.int64).max).to_numpy() for i in self.ids])
+        items = exchange.Items(hashes, buckets)
+        holder = np.repeat(ids, self.sizes)[at]
+        first = np.full(len(items.hashes), np.iinfo(np.int64).max)
+        np.minimum.at(first, items.place, holder)
+        return items, first, np.where(holder > first[items.place], -1, items.place)
+
+
+def _runs(at: np.ndarray) -> np.ndarray:
+    """Ascending numbers as the first and last of each run of neighbours."""
+    cut = np.flatnonzero(np.diff(at) != 1)
+    return np.stack((at[np.append(0, cut + 1)], at[np.append(cut, len(at) - 1)])) if len(at) else np.zeros((2, 0), np.int64)
+
+
+def _spread(runs: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b + 1) for a, b in runs.T)])
+
 
 #: What a chunk tells of a window: that an anchor equals it, and that it occurs more than once.
 _ANCHOR, _REPEATED = 1, 2
@@ -88,14 +111,8 @@ def _extend(buckets: int):
     def extend(docs: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = _Chunk(docs)
         at, hashes = chunk.passages(replies, buckets)
-        ids = np.concatenate([i.fill_null(np.iinfo(np.int64).max).to_numpy() for i in chunk.ids])
-        items = exchange.Items(hashes, buckets)
-        holder = np.repeat(ids, chunk.sizes)[at]
-        first = np.full(len(items.hashes), np.iinfo(np.int64).max)
-        np.minimum.at(first, items.place, holder)
-        # The chunk keeps where its passages start, and which it can tell to be repeats by itself.
-        place = np.where(holder > first[items.place], -1, items.place)
-        return items.requests(docs, note=np.stack((at, place)).astype(np.int32), hashes=items.hashes, first=first)
+        items, first, _ = chunk.holders(at, hashes, buckets)
+        return items.requests(docs, note=_runs(at), hashes=items.hashes, first=first)  # so that the chunk finds its passages again
 
     return extend
 
@@ -110,20 +127,22 @@ def _earlier(rows: list[dict]) -> list[np.ndarray]:
     return np.split((first > smallest[inverse]).view(np.uint8), np.cumsum([len(e) for e in each])[:-1])
 
 
-def _repeats(replies: pa.Table) -> np.ndarray:
+def _repeats(chunk: _Chunk, replies: pa.Table, buckets: int) -> np.ndarray:
     """Where the passages of a chunk start that also start in a document with a smaller id."""
     rows = sorted(zip(replies.column("bucket").to_pylist(), replies.column("reply").to_pylist()))
     if not rows:
         return np.zeros(0, np.int64)
-    at, place = np.frombuffer(rows[0][1], np.int32).reshape(2, -1)
+    at = _spread(np.frombuffer(rows[0][1], np.int64).reshape(2, -1))
+    starts, hashes = texts.windows(chunk.hashes, chunk.first, PASSAGE_WORDS)
+    _, _, place = chunk.holders(at, hashes[np.searchsorted(starts, at)], buckets)
     earlier = np.frombuffer(b"".join(reply for _, reply in rows[1:]) + b"\1", bool)  # the last one stands for place -1
-    return at[earlier[place]].astype(np.int64)
+    return at[earlier[place]]
 
 
-def _remove(docs: pa.Table, replies: pa.Table) -> pa.Table:
+def _remove(buckets: int, docs: pa.Table, replies: pa.Table) -> pa.Table:
     chunk = _Chunk(docs)
     edges = np.zeros(len(chunk.hashes) + 1, np.int64)
-    at = _repeats(replies)
+    at = _repeats(chunk, replies, buckets)
     edges[at] += 1  # no passage starts twice at one place
     edges[at + PASSAGE_WORDS] -= 1
     keep = np.cumsum(edges[:-1]) == 0
@@ -158,7 +177,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     hits = exchange.ask(probes, _hits).groupBy("chunk")
     passages = by_chunk.cogroup(hits).applyInArrow(_extend(buckets), exchange.requests_schema("hashes", "first"))
     repeats = exchange.ask(passages, _earlier).groupBy("chunk")
-    return by_chunk.cogroup(repeats).applyInArrow(_remove, "doc_id long, n_words long, n_removed long, kept string")
+    return by_chunk.cogroup(repeats).applyInArrow(partial(_remove, buckets), "doc_id long, n_words long, n_removed long, kept string")
 
 
 def document_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ def write(rows: DataFrame, folder: str) -> None:
     """Write records to one compressed file for each archive, in order of their places. No records give an empty folder."""
     rows.repartition("archive").sortWithinPartitions("archive", "place").select("archive", "record").write.partitionBy("archive").option(
         "lineSep", RECORD_END
-    ).option("compression", "gzip").text(folder)
+    ).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(folder)
 
 
 _START, _END = VERSION.encode(), RECORD_END.encode()
