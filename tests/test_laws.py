@@ -105,27 +105,18 @@ def test_order_age_uses_one_today(spark):
     assert ages.where("not in_past").count() == 0
 
 
-def test_positions_split_hot_orders_like_a_window(spark):
-    folder = data_dir(ODD)
-    plain = sorted(map(tuple, items.order_items_by_subtotal_rows(spark, folder).collect()))
-    # Every order with more than two lines counts as hot here, so the sliced path numbers them.
-    split = sorted(map(tuple, items.order_items_by_subtotal_rows(spark, folder, hot_rows=2).collect()))
-    assert split == plain
-
-
-def test_positions_in_one_huge_group_match_a_window(spark):
+def test_positions_match_a_window_for_any_group_size(spark):
     from pyspark.sql import Window
 
-    from retailflow.operators import positions_in_groups
+    from retailflow.operators import numbered
 
-    rows = spark.range(0, 20000).select(
-        F.lit(1).alias("g"), (F.col("id") % 97).alias("v"), F.col("id").alias("uid")
-    )
-    # Ascending order of (-v, uid) is v descending, then uid.
-    key = F.struct(-F.col("v"), F.col("uid"))
-    got = positions_in_groups(rows, ["g"], key, "pos", hot_rows=1000, sample_every=10)
-    want = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc(), "uid")))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # One huge group, many small ones and rows without a group.
+    group = F.when(F.col("id") % 3 == 0, F.lit(-1)).when(F.col("id") % 100 > 2, F.col("id") % 1000)
+    rows = spark.range(0, 20000).select(group.alias("g"), (F.col("id") % 97).alias("v"), F.col("id").alias("uid"))
+    got = numbered(rows.repartition(5), [-F.col("v"), F.col("uid")], "g").select("g", "v", "uid", "position", "group_rows")
+    whole = Window.partitionBy("g")
+    want = rows.withColumn("position", F.row_number().over(whole.orderBy(F.col("v").desc(), "uid")) - 1).withColumn("n", F.count("*").over(whole))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
 def test_dense_ids_are_a_stable_bijection(spark):
