@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import exchange, texts
-from retailflow.llm.components import components
+from retailflow.operators.components import components
 from retailflow.session import stored
 
 SHINGLE_WORDS = 5
