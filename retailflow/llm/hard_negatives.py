@@ -173,7 +173,9 @@ def _in_tiles(rows: DataFrame, anchors: DataFrame, work: Callable[[dict], object
     """Bring each tile of anchors to each tile of rows, and keep the best `most` finds of all tiles."""
     across, down = (F.max("tile") + 1 for _ in range(2))
     tiles_of_rows, tiles_of_anchors = rows.agg(across).first()[0] or 0, anchors.agg(down).first()[0] or 0
-    everywhere = lambda table, own, other, n: table.withColumnRenamed("tile", own).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1))))
+    # Tile numbers are long on both sides. Spark deals equal numbers of different types to different tasks, where tiles would miss each other.
+    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(n, 1) - 1).cast("long")))
+    everywhere = lambda table, own, other, n: table.withColumn(own, F.col("tile").cast("long")).drop("tile").withColumn(other, numbers(n))
     keys = ["row_tile", "anchor_tile"]
     left = everywhere(rows, *keys, tiles_of_anchors).groupBy(*keys)
     right = everywhere(anchors, *reversed(keys), tiles_of_rows).groupBy(*keys)

@@ -124,6 +124,22 @@ def test_hard_negatives_match_all_scores(spark, bucket):
         assert all(set(np.flatnonzero(scores[k] >= least[k])) <= left.get(k, set()) for k in range(len(matrix)) if least[k] > 0)
 
 
+def test_hard_negatives_when_every_tile_has_its_own_task(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "TILE_ROWS", 60)
+    monkeypatch.setattr(hard_negatives, "TILE_ANCHORS", 10)
+    own = random.Random(4)
+    rows = [(k, k % 3, [own.gauss(1, 1) for _ in range(6)]) for k in range(300)]
+    whole = [(i, label, [int(np.floor(256 * x)) for x in v]) for i, label, v in rows]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        got = hard_negatives.mine(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"), F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(map(tuple, got)) == sorted(plain_negatives(whole, {i for i, *_ in rows if i % 10 == 0}, (50, 95)))
+
+
 def test_empty_tables(spark):
     empty = lambda schema: spark.createDataFrame([], schema)
     assert hash_tree.prove(empty("doc_id long, source string, leaf string, received string")).count() == 0
