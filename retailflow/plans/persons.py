@@ -88,7 +88,8 @@ def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     listed = listed.select("customer_id", "street", "state", "numbers", "place", F.explode(_spellings(F.split("name", " "))).alias("spelling"))
     left, right = (listed.withColumnsRenamed({"customer_id": end, "street": f"street_{end}"}) for end in "ab")
     near = F.levenshtein("street_a", "street_b", STREET_LETTERS) >= 0
-    links = left.join(right, ["state", "numbers", "place", "spelling"]).where((F.col("a") < F.col("b")) & near)
+    # Spark judges the list by the table it comes from, without its many spellings, and would send all of it to every task.
+    links = left.join(right.hint("merge"), ["state", "numbers", "place", "spelling"]).where((F.col("a") < F.col("b")) & near)
 
     persons = components(links)
     ids = same.select("customer_id", "first_id").union(known.where(~complete).select("customer_id", "customer_id")).distinct()

@@ -4,6 +4,7 @@ import random
 
 from fixtures import write_tables
 
+from retailflow.plans import persons
 from retailflow.plans.persons import duplicate_customers
 
 SAME = [
@@ -44,6 +45,14 @@ def test_no_customers(spark, scratch):
     assert found(spark, scratch, []) == {}
 
 
+def test_lists_of_spellings_are_not_sent_to_every_task(spark, scratch, monkeypatch):
+    plans = []
+    whole = persons.components
+    monkeypatch.setattr(persons, "components", lambda links: plans.append(links._jdf.queryExecution().executedPlan().toString()) or whole(links))
+    assert found(spark, scratch, SAME)[3] == (1, 3)
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def shorter(word):
     return {word} | ({word[:i] + word[i + 1:] for i in range(len(word))} if len(word) >= 5 else set())
 
