@@ -140,3 +140,16 @@ def test_publish_replaces_files_left_by_an_earlier_session(spark, scratch):
     assert spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first().data_type == "MANAGED"
     files.publish_avro_table(df, "avrotbl", database)
     assert _same(spark.table(name), df)
+
+
+def test_single_csv_is_written_where_the_rows_are(spark, scratch):
+    context = spark.sparkContext
+    context.setJobGroup("single-csv", "one file without a shuffle")
+    try:
+        files.write_csv(spark.range(0, 1000, 1, 4), f"{scratch}/out", files=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("single-csv")] == [1]
+    assert len([name for name in os.listdir(f"{scratch}/out") if name.startswith("part-")]) == 1
+    assert spark.read.csv(f"{scratch}/out").count() == 1000
