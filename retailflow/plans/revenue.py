@@ -8,7 +8,7 @@ missing drop out at the inner join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar, money, status
@@ -390,8 +390,9 @@ from po join o using (order_id) group by 1
 def revenue_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and customers by month, department and category, with subtotals for each level and the grand total.
 
-    Lines are totalled per order and category first. Grouping sets then build all levels
-    from these rows, and orders and customers are counted anew at each.
+    An order is counted at each level on its first row there, and so is a customer. Sums of
+    these marks per month and category are a small table, from which all levels are built,
+    so no task has to hold the ids of every level.
     """
     t = tables(spark, folder)
     lines = t.items("order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal")
@@ -403,17 +404,29 @@ def revenue_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     )
     orders = t.orders("order_id", "order_date", "order_customer_id")
     levels = ["year_month", "department_id", "department_name", "category_id", "category_name"]
+    sizes = (5, 3, 1, 0)
+
+    def firsts(key: str, name: str) -> dict[str, Column]:
+        """For each level, 1 on the first row that `key` has in a group of it, else 0."""
+        before = lambda n: F.lag(F.struct(F.lit(0), *levels[:n])).over(Window.partitionBy(key).orderBy(*levels))
+        new = {n: ~before(n).eqNullSafe(F.struct(F.lit(0), *levels[:n])) for n in sizes}
+        return {f"{name}{n}": (F.col(key).isNotNull() & first).cast("long") for n, first in new.items()}
+
     rows = (
         per_product.join(shelves, F.col("order_item_product_id") == F.col("product_id"))
         .join(orders, F.col("order_item_order_id") == F.col("order_id"))
-        .groupBy(calendar.year_month().alias("year_month"), *levels[1:], "order_id", "order_customer_id").agg(F.sum("_revenue").alias("_revenue"))
+        .select("order_id", "order_customer_id", calendar.year_month().alias("year_month"), *levels[1:], "_revenue")
+    )
+    totals = lambda *names: [F.sum(f"{name}{n}").alias(f"{name}{n}") for name in names for n in sizes]
+    per_customer = rows.withColumns(firsts("order_id", "_orders")).groupBy("order_customer_id", *levels).agg(F.sum("_revenue").alias("_revenue"), *totals("_orders"))
+    per_shelf = per_customer.withColumns(firsts("order_customer_id", "_customers")).groupBy(*levels).agg(F.sum("_revenue").alias("_revenue"), *totals("_orders", "_customers"))
+
+    level = (F.lit(3) - F.grouping("year_month") - F.grouping("department_id") - F.grouping("category_id")).cast("int")
+    report = per_shelf.groupingSets([[F.col(c) for c in levels[:n]] for n in sizes], *levels).agg(
+        level.alias("level"), F.coalesce(F.sum("_revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"), *totals("_orders", "_customers"), F.count(F.lit(1)).alias("_rows"),
     )
-    sets = [[F.col(c) for c in levels[:n]] for n in (5, 3, 1, 0)]
-    grouped = F.lit(3) - F.grouping("year_month") - F.grouping("department_id") - F.grouping("category_id")
-    return rows.groupingSets(sets, *levels).agg(
-        grouped.cast("int").alias("level"), F.coalesce(F.sum("_revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-        F.countDistinct("order_id").alias("order_count"), F.countDistinct("order_customer_id").alias("customer_count"), F.count(F.lit(1)).alias("_rows"),
-    ).where("_rows > 0").select("level", *levels, "revenue", "order_count", "customer_count")
+    at_level = lambda name: F.element_at(F.array(*(f"{name}{n}" for n in reversed(sizes))), F.col("level") + 1)
+    return report.where("_rows > 0").select("level", *levels, "revenue", at_level("_orders").alias("order_count"), at_level("_customers").alias("customer_count"))
 
 
 REVENUE_WITH_SUBTOTALS_SQL = """

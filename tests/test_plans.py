@@ -54,3 +54,12 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(revenue.daily_revenue(spark, data_dir("sf0.001")))
     assert "order_item_product_price" not in plan
     assert "order_status" not in plan
+
+
+def test_subtotals_copy_small_totals_only(spark):
+    """Levels are built from totals, so order lines are not copied for each level and each count."""
+    plan = revenue.revenue_with_subtotals(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.split("\n")
+    expands = [k for k, line in enumerate(lines) if "Expand [" in line]
+    assert len(expands) == 1
+    assert lines[expands[0] + 1].lstrip(" +-:").startswith("Aggregate [year_month")
