@@ -59,7 +59,13 @@ def _repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = texts.text_bytes(batch.column("text"))
     starts, ends, hashes, first = texts.word_hashes(data, offsets)
-    per_text = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[offsets])
+    filled = offsets[:-1] < offsets[1:]
+
+    def per_text(flags: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(filled), np.int64)
+        total[filled] = np.add.reduceat(flags, offsets[:-1][filled], dtype=np.int64)
+        return total
+
     chars = per_text(((data & 0xC0) != 0x80) & ~texts._spaces()[data])
     compressor = zstandard.ZstdCompressor(level=3)
     ratio = lambda part: len(part) / len(compressor.compress(part))
@@ -92,7 +98,7 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     task, without a shuffle.
     """
     schema = f"row {docs.schema.simpleString()}, {MEASURES}"
-    measured = texts.map_texts(docs, _measure, schema, row=F.struct(*docs.columns), text=docs[text])
+    measured = texts.map_texts(docs, _measure, schema, within=text, row=F.struct(*docs.columns))
     in_band, low = F.lit(False), 0
     measured = measured.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     for below, least, most in BANDS:

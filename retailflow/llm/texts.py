@@ -50,13 +50,30 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         start = end
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, **columns: Column) -> DataFrame:
-    """Apply `work` to slices of the given columns; `text` must be among them. No shuffle."""
+def in_slices(batches: Iterator[pa.RecordBatch], work: Callable[[pa.RecordBatch], pa.RecordBatch], within: str | None = None) -> Iterator[pa.RecordBatch]:
+    """What `work` returns for each slice of the batches.
+
+    Arrow keeps freed memory for itself, over 100 MB in a worker that has seen many
+    slices. It is given back after each, as workers live on and others need it.
+    """
+    for batch in batches:
+        if within is not None:
+            batch = batch.append_column("text", batch.column("row").field(within))
+        for part in slices(batch, "text"):
+            yield work(part)
+            pa.default_memory_pool().release_unused()
+
+
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, within: str | None = None, **columns: Column
+) -> DataFrame:
+    """Apply `work` to slices of the given columns. No shuffle.
+
+    `text` must be among them, or be the field `within` of the struct `row`, so that it is sent to the workers only once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield work(part)
+        return in_slices(batches, work, within)
 
     return rows.select(*(column.alias(name) for name, column in columns.items())).mapInArrow(run, schema)
 

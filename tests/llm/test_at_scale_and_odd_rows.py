@@ -1,6 +1,7 @@
 """Growth, hot items and odd rows: what small, even tables don't show. All rows are made up."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from made_up import prose
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from retailflow.llm import decontaminate, exchange, line_dedup, ngram_join, personal_data, quality_model, quality_rules, substring_dedup, token_counts, warc, word_bpe
+from retailflow.llm import decontaminate, exchange, line_dedup, ngram_join, personal_data, quality_model, quality_rules, substring_dedup, texts, token_counts, warc, word_bpe
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -128,6 +129,20 @@ def test_quality_counts_match_plain_ones(spark):
     assert [k for k in got if got[k].kept] == [4]
 
 
+def test_quality_measures_take_little_memory(monkeypatch):
+    released = []
+    pool = pa.default_memory_pool()
+    monkeypatch.setattr(texts.pa, "default_memory_pool", lambda: type("Pool", (), {"release_unused": lambda self: released.append(pool.release_unused())})())
+    page = prose(1, 400)
+    pages = pa.array([{"doc_id": k, "text": page} for k in range(3 * texts.SLICE_BYTES // len(page))])
+    tracemalloc.start()
+    slices = [part.num_rows for part in texts.in_slices([pa.RecordBatch.from_arrays([pages], ["row"])], quality_rules._measure, "text")]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(slices) == len(pages) and len(released) == len(slices) > 1
+    assert peak < 20 * texts.SLICE_BYTES
+
+
 def test_numbers_match_their_plain_patterns():
     text = " ".join(["10.0.0.1.2", "300.1.1.1", "1.2.3.4.5.6.7.8", "4111-1111 1111.1111", "4111 1111 1111 1112", "+49 (30) 1234-567", "+1 2", "+123456789012345678", "5500 0000 0000 0004 12"])
     digits = lambda s: re.sub(r"\D", "", s)
