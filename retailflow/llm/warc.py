@@ -54,9 +54,20 @@ def records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> DataFra
     )
 
 
-def write(rows: DataFrame, folder: str) -> None:
-    """Write records to one compressed file for each archive, in order of their places. No records give an empty folder."""
-    rows.repartition("archive").sortWithinPartitions("archive", "place").select("archive", "record").write.partitionBy("archive").option(
+def copied(replica: DataFrame) -> DataFrame:
+    """Records as `read` returns them, ready to be written again: archive, place, record. All need a place."""
+    archive = F.floor(F.col("place") / ARCHIVE_BYTES)
+    return replica.select(archive.alias("archive"), "place", F.concat(F.lit(VERSION), "record").alias("record"))
+
+
+def write(rows: DataFrame, folder: str, together: bool = False) -> None:
+    """Write records to one compressed file for each archive, in order of their places. No records give an empty folder.
+
+    `together` says that no archive is spread over partitions, which holds for records that
+    `read` returned. They are written where they are, without a shuffle and the disk it takes.
+    """
+    rows = rows if together else rows.repartition("archive")
+    rows.sortWithinPartitions("archive", "place").select("archive", "record").write.partitionBy("archive").option(
         "lineSep", RECORD_END
     ).option("compression", "gzip").text(folder)
 
